@@ -211,3 +211,102 @@ def save_reload_feature_model(spark: SparkSession, root: str, model_dir: str | N
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     return weighted_cells(reloaded.transform(rows.where(F.col("split") == "validation")))
+
+
+# DuckDB statements that state the jobs' results independently, for tests. The bucket
+# CTE spells out MurmurHash3 x86 32 (seed 42) over ASCII tokens; DuckDB's own ``hash``
+# is a different function. DuckDB's ``\s`` lacks the vertical tab, hence ``\x0B``.
+SQL_CLEAN = r"regexp_replace(lower({0}), '[^a-z\s\x0B]', '', 'g')"
+SQL_TOKENS = r"string_split_regex(" + SQL_CLEAN + r", '[\s\x0B]+')"
+SQL_BUCKET_CTES = r"""
+blk AS (
+  SELECT term, length(term) AS n,
+         list_transform(range(length(term) // 4 + 1), lambda i:
+           (ascii(substr(term, 4*i+1, 1))::HUGEINT + ascii(substr(term, 4*i+2, 1)) * 256
+            + ascii(substr(term, 4*i+3, 1)) * 65536 + ascii(substr(term, 4*i+4, 1)) * 16777216)
+           * 3432918353 % 4294967296) AS ks
+  FROM (SELECT DISTINCT term FROM tok)),
+mix AS (
+  SELECT term, n, list_transform(ks, lambda k:
+           (k * 32768 % 4294967296 + k // 131072) * 461845907 % 4294967296) AS ks FROM blk),
+h0 AS (
+  SELECT term, xor(xor(list_reduce(list_prepend(42::HUGEINT, ks[1 : n // 4]), lambda h, k:
+           ((xor(h, k) * 8192 % 4294967296 + xor(h, k) // 524288) * 5 + 3864292196) % 4294967296),
+           ks[n // 4 + 1]), n::HUGEINT) AS h FROM mix),
+h1 AS (SELECT term, xor(h, h // 65536) * 2246822507 % 4294967296 AS h FROM h0),
+h2 AS (SELECT term, xor(h, h // 8192) * 3266489909 % 4294967296 AS h FROM h1),
+h3 AS (SELECT term, xor(h, h // 65536) AS h FROM h2),
+bucket_of AS (
+  SELECT term, (((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % {width}
+                + {width}) % {width})::INTEGER AS bucket FROM h3)
+"""
+
+
+def _tok_cte(fields, where: str) -> str:
+    parts = [
+        f"SELECT rid, pair_id, split, '{f}' AS field, unnest({SQL_TOKENS.format(f)}) AS term FROM base"
+        for f in fields
+    ]
+    return (f"WITH base AS (SELECT row_number() OVER () AS rid, * FROM news_pairs WHERE {where}),\n"
+            f"tok AS ({' UNION ALL '.join(parts)}),")
+
+
+def bucket_sql(fields=FIELDS, where: str = "article IS NOT NULL AND highlights IS NOT NULL",
+               width: int = DEFAULT_WIDTH) -> str:
+    """Prefix of a DuckDB statement defining ``tok`` (rid, pair_id, split, field, term) and
+    ``bucket_of`` (term, bucket); append ``SELECT ...`` to finish it."""
+    return _tok_cte(fields, where) + SQL_BUCKET_CTES.format(width=width)
+
+
+HASHED_TERM_COUNTS_SQL = bucket_sql() + """
+SELECT pair_id, split, field, bucket, count(*)::BIGINT AS tf
+FROM tok JOIN bucket_of USING (term) GROUP BY rid, pair_id, split, field, bucket
+"""
+
+BUCKET_IDF_TABLE_SQL = bucket_sql() + """,
+cells AS (SELECT DISTINCT rid, split, field, bucket FROM tok JOIN bucket_of USING (term)),
+m AS (SELECT split, count(*) AS m FROM base GROUP BY split)
+SELECT split, field, bucket, m::BIGINT AS m, count(*)::BIGINT AS df,
+       ln((m + 1)::DOUBLE / (count(*) + 1)) AS idf
+FROM cells JOIN m USING (split) GROUP BY split, field, bucket, m
+"""
+
+TFIDF_CELLS_SQL = bucket_sql(["article"], "article IS NOT NULL") + """,
+tf AS (SELECT rid, pair_id, bucket, count(*) AS tf FROM tok JOIN bucket_of USING (term)
+       GROUP BY rid, pair_id, bucket),
+df AS (SELECT bucket, count(*) AS df FROM tf GROUP BY bucket),
+m AS (SELECT count(*) AS m FROM base)
+SELECT pair_id, bucket, tf::BIGINT AS tf, tf * ln((m + 1)::DOUBLE / (df + 1)) AS tfidf
+FROM tf JOIN df USING (bucket) CROSS JOIN m
+"""
+
+BUCKET_COLLISIONS_SQL = r"""
+WITH tok AS (
+  SELECT unnest(""" + SQL_TOKENS.format("article") + r""") AS term FROM news_pairs WHERE article IS NOT NULL
+  UNION ALL
+  SELECT unnest(""" + SQL_TOKENS.format("highlights") + r""") AS term FROM news_pairs WHERE highlights IS NOT NULL),
+""" + SQL_BUCKET_CTES.format(width=DEFAULT_WIDTH) + """,
+counts AS (SELECT term, count(*) AS n FROM tok GROUP BY term)
+SELECT bucket, count(*)::BIGINT AS distinct_terms, sum(n)::BIGINT AS occurrences,
+       arg_min(term, (-n, term)) AS top_term
+FROM counts JOIN bucket_of USING (term) GROUP BY bucket HAVING count(*) >= 2
+"""
+
+IDF_DRIFT_BETWEEN_SPLITS_SQL = bucket_sql() + """,
+cells AS (SELECT DISTINCT rid, split, field, bucket FROM tok JOIN bucket_of USING (term)),
+m AS (SELECT split, count(*) AS m FROM base GROUP BY split),
+dfs AS (SELECT split, field, bucket, count(*) AS df FROM cells GROUP BY ALL),
+held AS (SELECT s.split, d.field, d.bucket FROM dfs d JOIN (VALUES ('validation'), ('test')) s(split)
+         ON d.split = s.split OR d.split = 'train'),
+keys AS (SELECT DISTINCT * FROM held),
+calc AS (
+  SELECT k.split, k.field, k.bucket,
+         ln((coalesce(ms.m, 0) + 1)::DOUBLE / (coalesce(ds.df, 0) + 1)) AS idf_split,
+         ln((coalesce(mt.m, 0) + 1)::DOUBLE / (coalesce(dt.df, 0) + 1)) AS idf_train
+  FROM keys k
+  LEFT JOIN dfs ds ON ds.split = k.split AND ds.field = k.field AND ds.bucket = k.bucket
+  LEFT JOIN dfs dt ON dt.split = 'train' AND dt.field = k.field AND dt.bucket = k.bucket
+  LEFT JOIN m ms ON ms.split = k.split
+  LEFT JOIN m mt ON mt.split = 'train')
+SELECT split, field, bucket, idf_split, idf_train, idf_split - idf_train AS diff FROM calc
+"""
