@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -21,6 +22,9 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places: int):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        # DuckDB hands back UTC-aware values; Spark's session runs in UTC and returns naive ones.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
