@@ -153,21 +153,21 @@ def per_outlet_loss(spark: SparkSession, root: str) -> DataFrame:
     return loss_and_accuracy(joined, keys=("model_run", "outlet"))
 
 
-def report_lines(metrics: DataFrame) -> DataFrame:
-    """``(model_run, split, text)`` where text is the two-line report."""
+def report_lines(metrics: DataFrame, keys=GROUP) -> DataFrame:
+    """``(keys..., value)`` where value is the two-line report."""
     return metrics.select(
-        *GROUP, F.concat(F.lit("Loss: "), m.shortest_decimal("loss"), F.lit("\n"),
+        *keys, F.concat(F.lit("Loss: "), m.shortest_decimal("loss"), F.lit("\n"),
                          F.lit("Accuracy: "), m.shortest_decimal("accuracy")).alias("value"))
 
 
-def write_reports(metrics: DataFrame, out_dir: str) -> None:
-    """One text file per (model_run, split) below ``out_dir``, replacing earlier reports.
+def write_reports(metrics: DataFrame, out_dir: str, keys=GROUP) -> None:
+    """One text file per key (by default model run and split) below ``out_dir``.
 
-    Rows are hashed on the two keys before writing, so every report is written by one
-    task into its own ``model_run=<run>/split=<split>/`` folder.
+    Earlier reports are replaced. Rows are hashed on the keys before writing, so every
+    report is written by one task into its own ``<key>=<value>/`` folder.
     """
-    lines = report_lines(metrics)
-    (lines.repartition(*GROUP).write.mode("overwrite").partitionBy(*GROUP)
+    lines = report_lines(metrics, keys)
+    (lines.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
           .option("lineSep", "\n").text(out_dir))
 
 
