@@ -25,8 +25,16 @@ BROADCAST_MAP_ENTRIES = 8 * DEFAULT_WIDTH
 
 def hash_counts(df: DataFrame, tokens_col: str, out_col: str,
                 width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out_col``: sparse bucket counts of ``tokens_col`` (null tokens must be filtered)."""
-    return HashingTF(inputCol=tokens_col, outputCol=out_col, numFeatures=width).transform(df)
+    """Add ``out_col``: sparse bucket counts of ``tokens_col``; null tokens give null.
+
+    HashingTF itself fails on a null array. Callers filter null texts, but the optimizer may
+    evaluate a pushed-down predicate on the counts before that filter, so the hashing input
+    is made null-safe and the result nulled again where the tokens are null.
+    """
+    terms = f"_{out_col}_terms"
+    safe = df.withColumn(terms, F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
+    hashed = HashingTF(inputCol=terms, outputCol=out_col, numFeatures=width).transform(safe)
+    return hashed.withColumn(out_col, F.when(F.col(tokens_col).isNotNull(), F.col(out_col))).drop(terms)
 
 
 def featurize_tokens(df: DataFrame, fields: Sequence[str], width: int = DEFAULT_WIDTH,
@@ -143,3 +151,76 @@ def normalize_and_hash(df: DataFrame, fields: Sequence[str], width: int = DEFAUL
         cols[f"clean_{f}"] = text.clean(f, pattern)
         cols[f"tokens_{f}"] = text.tokenize(text.clean(f, pattern))
     return featurize_tokens(df.withColumns(cols), fields, width)
+
+
+# Dense IDF vectors (one per scope and field) are built only while their total size stays
+# below this many entries; they are model parameters bounded by the feature width.
+MAX_DENSE_IDF_ENTRIES = 64 * DEFAULT_WIDTH
+
+
+def weight_with_dense_idf(df: DataFrame, fields: Sequence[str], table: DataFrame,
+                          scope: Sequence[str], width: int = DEFAULT_WIDTH,
+                          raw_prefix: str = "raw_features_", out_prefix: str = "features_") -> DataFrame:
+    """Add ``features_<f>`` = raw counts times their scope's IDF, for every field.
+
+    ``table`` is ``(scope..., field, bucket, m, df, idf)`` from one distributed fit. Each
+    scope's IDF becomes a dense vector (``ln(m + 1)`` for buckets it never saw), collected
+    like an MLlib IDF model, and MLlib's ``ElementwiseProduct`` scales the stored entries
+    of each row with O(1) lookups, keeping explicit zeros. Rows are split by scope value,
+    all fields weighted per branch, and the branches unioned, so the input is read once
+    per scope value. Rows whose scope the table lacks get null features. Beyond the size
+    bound the long-form join path is used instead.
+    """
+    import numpy as np
+    from pyspark.ml.feature import ElementwiseProduct
+    from pyspark.ml.linalg import Vectors, VectorUDT
+
+    scope = list(scope)
+    scopes = table.select(*scope, "field", "m").distinct().collect()
+    if len(scopes) * width > MAX_DENSE_IDF_ENTRIES:
+        for f in fields:
+            part = table.where(F.col("field") == f).drop("field")
+            df = weight_vectors(df, f"{raw_prefix}{f}", f"{out_prefix}{f}", part, scope)
+        return df
+    vectors: dict[tuple, dict[str, np.ndarray]] = {}
+    for r in scopes:
+        key = tuple(r[c] for c in scope)
+        vectors.setdefault(key, {})[r["field"]] = np.full(width, float(np.log(r["m"] + 1.0)))
+    for r in table.select(*scope, "field", "bucket", "idf").toLocalIterator():
+        vectors[tuple(r[c] for c in scope)][r["field"]][r["bucket"]] = r["idf"]
+
+    def matches(key: tuple):
+        cond = F.lit(True)
+        for c, v in zip(scope, key):
+            cond = cond & (F.col(c) == F.lit(v))
+        return cond
+
+    branches = []
+    for key, per_field in vectors.items():
+        part = df.where(matches(key)) if scope else df
+        for f in fields:
+            vec = per_field.get(f)
+            if vec is None:
+                part = part.withColumn(f"{out_prefix}{f}", F.lit(None).cast(VectorUDT()))
+                continue
+            raw, safe = f"{raw_prefix}{f}", f"_{raw_prefix}{f}_safe"
+            # Null-safe input, as pushed-down predicates may see rows before null filters.
+            part = part.withColumn(safe, F.coalesce(F.col(raw), sparse_vector(
+                F.lit(width), F.array().cast("array<int>"), F.array().cast("array<double>"))))
+            part = ElementwiseProduct(scalingVec=Vectors.dense(vec), inputCol=safe,
+                                      outputCol=f"{out_prefix}{f}").transform(part)
+            part = part.withColumn(f"{out_prefix}{f}",
+                                   F.when(F.col(raw).isNotNull(), F.col(f"{out_prefix}{f}"))).drop(safe)
+        branches.append(part)
+    if scope:
+        unmatched = F.lit(True)
+        for key in vectors:
+            unmatched = unmatched & ~matches(key)
+        rest = df.where(unmatched)
+        for f in fields:
+            rest = rest.withColumn(f"{out_prefix}{f}", F.lit(None).cast(VectorUDT()))
+        branches.append(rest)
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -33,12 +33,16 @@ def weighted_examples(rows: DataFrame, input_col: str, target_col: str, classes:
 
 
 def fit(rows: DataFrame, input_col: str, target_col: str, classes: int,
-        reg: float = 1e-4, max_iter: int = 100) -> LogisticRegressionModel:
+        reg: float = 1e-4, max_iter: int = 40) -> LogisticRegressionModel:
     """Fit the softmax model on ``rows`` (sparse input and target vectors)."""
     lr = LogisticRegression(family="multinomial", weightCol="weight", regParam=reg,
                             elasticNetParam=0.0, maxIter=max_iter, standardization=True,
                             featuresCol="features", labelCol="label")
-    return lr.fit(weighted_examples(rows, input_col, target_col, classes))
+    examples = weighted_examples(rows, input_col, target_col, classes).persist()
+    try:
+        return lr.fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def score(model: LogisticRegressionModel, rows: DataFrame, input_col: str,

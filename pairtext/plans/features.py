@@ -29,12 +29,9 @@ def fit_field_idf(rows: DataFrame, fields: Sequence[str], scope: Sequence[str])
 
 
 def weight_fields(rows: DataFrame, fields: Sequence[str], table: DataFrame,
-                  scope: Sequence[str]) -> DataFrame:
+                  scope: Sequence[str], width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``features_<f>`` for each field from a ``fit_field_idf`` table."""
-    for f in fields:
-        part = table.where(F.col("field") == f).drop("field")
-        rows = feat.weight_vectors(rows, f"raw_features_{f}", f"features_{f}", part, scope)
-    return rows
+    return feat.weight_with_dense_idf(rows, fields, table, scope, width)
 
 
 def featurize(rows: DataFrame, fields: Sequence[str] = FIELDS, scope: Sequence[str] = ("split",),
@@ -48,7 +45,7 @@ def featurize(rows: DataFrame, fields: Sequence[str] = FIELDS, scope: Sequence[s
     rows = feat.normalize_and_hash(rows, fields, width)
     fit_on = rows if fit_rows is None else feat.normalize_and_hash(fit_rows, fields, width)
     table = fit_field_idf(fit_on, fields, scope)
-    return weight_fields(rows, fields, table, scope)
+    return weight_fields(rows, fields, table, scope, width)
 
 
 def hashed_term_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -62,3 +62,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def stage(df: DataFrame, job: str, name: str = "staged") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the shared folder and read it back.
+
+    Used where several later steps (writes, model iterations) consume one costly result:
+    it is computed once, the lineage is cut, and a lost executor recomputes nothing
+    upstream of the staged files.
+    """
+    spark = df.sparkSession
+    target = f"{run_dir(spark, job)}/{name}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
