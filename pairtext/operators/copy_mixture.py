@@ -66,13 +66,21 @@ def entries(vec) -> tuple[Column, Column]:
 
 
 def first_argmax(vec) -> Column:
-    """First index of the maximum over the full vector (zeros count; all-zero gives 0)."""
+    """First index of the maximum over the full vector (zeros count; all-zero gives 0).
+
+    Expects the vector's maximum stored value in column ``_vtop`` next to it, so the
+    maximum is not recomputed for every entry inside the lambda.
+    """
     idx, vals = entries(vec)
-    top = F.array_max(vals)
     first_top = F.aggregate(
         F.arrays_zip(idx.alias("i"), vals.alias("v")), F.lit(None).cast("int"),
-        lambda acc, e: F.when(acc.isNull() & (e["v"] == top), e["i"]).otherwise(acc))
-    return F.when(F.coalesce(top, F.lit(0.0)) > 0, first_top).otherwise(F.lit(0))
+        lambda acc, e: F.when(acc.isNull() & (e["v"] == F.col("_vtop")), e["i"]).otherwise(acc))
+    return F.when(F.coalesce(F.col("_vtop"), F.lit(0.0)) > 0, first_top).otherwise(F.lit(0))
+
+
+def with_top_value(rows: DataFrame, vec) -> DataFrame:
+    """Add ``_vtop``, the largest stored value of ``vec``, for ``first_argmax``."""
+    return rows.withColumn("_vtop", F.array_max(entries(vec)[1]))
 
 
 def _sum(arr: Column) -> Column:
@@ -103,10 +111,12 @@ def _with_x(rows: DataFrame, x_col: str, y_col: str) -> DataFrame:
     """Add per-row x sum and, for each y entry, the x weight of that bucket."""
     x_idx, x_val = entries(x_col)
     y_idx, y_val = entries(y_col)
-    xmap = F.map_from_arrays(x_idx, x_val)
+    # The article map is its own column: inside the lambda it would be rebuilt per entry.
+    rows = rows.withColumn("_xmap", F.map_from_arrays(x_idx, x_val))
     y_cells = F.zip_with(y_idx, y_val, lambda i, v: F.struct(
-        i.alias("bucket"), v.alias("y"), F.coalesce(F.element_at(xmap, i), F.lit(0.0)).alias("xk")))
-    return rows.withColumn("_xs", _sum(x_val)).withColumn("_ycells", y_cells)
+        i.alias("bucket"), v.alias("y"),
+        F.coalesce(F.element_at(F.col("_xmap"), i), F.lit(0.0)).alias("xk")))
+    return rows.withColumn("_xs", _sum(x_val)).withColumn("_ycells", y_cells).drop("_xmap")
 
 
 def _grid_losses(model: CopyMixture, train: DataFrame, x_col: str, y_col: str) -> list[float]:
@@ -135,6 +145,7 @@ def score(model: CopyMixture, rows: DataFrame, x_col: str, y_col: str,
     lam = F.lit(model.lam)
     x_idx, x_val = entries(x_col)
     base = _with_x(rows.withColumn("_row", F.monotonically_increasing_id()), x_col, y_col)
+    base = with_top_value(base, y_col)
     xmap = F.map_from_arrays(x_idx, x_val)
     candidates = F.concat(
         F.transform("_ycells", lambda c: F.struct(

@@ -161,12 +161,11 @@ def idf_drift_between_splits(spark: SparkSession, root: str) -> DataFrame:
                       idf_train.alias("idf_train"), (idf_split - idf_train).alias("diff"))
 
 
-def _dot(a, b):
-    """Dot product of two sparse vectors without leaving the row."""
-    ua, ub = opened(a), opened(b)
-    amap = F.map_from_arrays(ua["indices"], ua["values"])
+def _dot(a_map, b):
+    """Dot product of a sparse vector, given as a map column, and a sparse vector."""
+    ub = opened(b)
     prods = F.zip_with(ub["indices"], ub["values"],
-                       lambda i, v: v * F.coalesce(F.try_element_at(amap, i), F.lit(0.0)))
+                       lambda i, v: v * F.coalesce(F.try_element_at(F.col(a_map), i), F.lit(0.0)))
     return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
 
 
@@ -177,9 +176,12 @@ def _norm(a):
 def article_summary_cosine(spark: SparkSession, root: str) -> DataFrame:
     """Cosine of each pair's article and summary TF-IDF vectors (IDF per split and field)."""
     out = featurize(complete_pairs(spark, root), FIELDS, scope=("split",))
+    ua = opened("features_article")
+    # The article map is its own column, built once per row rather than once per entry.
+    out = out.withColumn("_amap", F.map_from_arrays(ua["indices"], ua["values"]))
     na, nh = _norm("features_article"), _norm("features_highlights")
     cosine = F.when((na == 0) | (nh == 0), F.lit(None).cast("double")).otherwise(
-        _dot("features_article", "features_highlights") / (na * nh))
+        _dot("_amap", "features_highlights") / (na * nh))
     return out.select("pair_id", "split", cosine.alias("cosine"))
 
 

@@ -138,12 +138,13 @@ def summary_article_overlap(spark: SparkSession, root: str) -> DataFrame:
     rows = complete_pairs(spark, root)
     h = text.non_empty(text.tokens("highlights"))
     a = text.non_empty(text.tokens("article"))
-    # array_intersect hashes the long article once; the per-token test then only scans
-    # the (short) set of shared terms.
-    shared = F.array_intersect(F.array_distinct(h), a)
-    covered = F.size(F.filter(h, lambda t: F.array_contains(shared, t))).cast("long")
-    n = F.size(h).cast("long")
-    out = rows.select("pair_id", "split", n.alias("summary_tokens"), covered.alias("covered"))
+    # The shared terms are a column of their own: an expression used inside a lambda is
+    # evaluated once per array element, which would re-tokenize the article per token.
+    step = rows.select("pair_id", "split", h.alias("_h"),
+                       F.array_intersect(F.array_distinct(h), a).alias("_shared"))
+    covered = F.size(F.filter("_h", lambda t: F.array_contains(F.col("_shared"), t))).cast("long")
+    n = F.size("_h").cast("long")
+    out = step.select("pair_id", "split", n.alias("summary_tokens"), covered.alias("covered"))
     return out.withColumn("overlap", F.when(F.col("summary_tokens") > 0,
                                             F.col("covered") / F.col("summary_tokens")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pairtext.functions import text
 from pairtext.plans.common import HELD_OUT, TRAIN
-from pairtext.session import parallelism, run_dir
+from pairtext.session import stage, parallelism, run_dir
 from pairtext.sources.tables import news_pairs
 
 SPLITS = (TRAIN, *HELD_OUT)
@@ -124,6 +124,8 @@ def split_leakage(spark: SparkSession, root: str) -> DataFrame:
     normed = rows.select("pair_id", "split", text.normalized("article").alias("_norm"))
     normed = normed.where(F.col("_norm") != "").select(
         "pair_id", "split", F.sha2("_norm", 256).alias("d"))
+    # The digests feed five branches below; staging them normalizes every article once.
+    normed = stage(normed, "split_leakage", "digests")
     train = normed.where(F.col("split") == TRAIN).select("d", F.col("pair_id").alias("tid")).distinct()
     held = normed.where(F.col("split").isin(*HELD_OUT)).distinct()
     held = held.join(train.select("d").distinct(), "d", "left_semi")
