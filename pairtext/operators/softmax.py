@@ -33,7 +33,7 @@ def weighted_examples(rows: DataFrame, input_col: str, target_col: str, classes:
 
 
 def fit(rows: DataFrame, input_col: str, target_col: str, classes: int,
-        reg: float = 1e-4, max_iter: int = 40) -> LogisticRegressionModel:
+        reg: float = 1e-4, max_iter: int = 20) -> LogisticRegressionModel:
     """Fit the softmax model on ``rows`` (sparse input and target vectors)."""
     lr = LogisticRegression(family="multinomial", weightCol="weight", regParam=reg,
                             elasticNetParam=0.0, maxIter=max_iter, standardization=True,

@@ -19,7 +19,7 @@ from pairtext.functions import text
 from pairtext.functions.vectors import DEFAULT_WIDTH, opened
 from pairtext.operators import features as feat
 from pairtext.plans.common import FIELDS, HELD_OUT, TRAIN, complete_pairs, pairs_with
-from pairtext.session import run_dir, spread
+from pairtext.session import run_dir, spread, stage
 
 
 def fit_field_idf(rows: DataFrame, fields: Sequence[str], scope: Sequence[str]) -> DataFrame:
@@ -86,9 +86,18 @@ def _train_weighted(spark: SparkSession, root: str, width_article: int = DEFAULT
     if width_article == width_highlights:
         return featurize(rows, FIELDS, scope=(), fit_rows=rows.where(F.col("split") == TRAIN),
                          width=width_article)
-    out = rows
-    for f, w in (("article", width_article), ("highlights", width_highlights)):
-        out = featurize(out, [f], scope=(), fit_rows=out.where(F.col("split") == TRAIN), width=w)
+    # Both fields hashed in one pass at their own widths; each IDF is fitted on train rows.
+    widths = (("article", width_article), ("highlights", width_highlights))
+    hashed = rows
+    for f, w in widths:
+        hashed = feat.normalize_and_hash(hashed, [f], w)
+    # Staged once, so the two fits and the weighting read counts instead of re-tokenizing.
+    hashed = stage(hashed.select("pair_id", "split", *[f"raw_features_{f}" for f, _ in widths]),
+                   "train_weighted", "hashed")
+    out = hashed
+    for f, w in widths:
+        table = fit_field_idf(hashed.where(F.col("split") == TRAIN), [f], ())
+        out = weight_fields(out, [f], table, (), w)
     return out
 
 
