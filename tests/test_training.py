@@ -83,3 +83,14 @@ def test_summarizer_writes_reports(spark, sf, scratch):
     texts = spark.read.text(f"{scratch}/reports", wholetext=True).collect()
     assert len(texts) == len(metrics)
     assert all(t.value.startswith("Loss: ") and "\nAccuracy: " in t.value for t in texts)
+
+
+def test_seq2seq_training_lowers_loss_and_saves_stored_layout(spark, sf, scratch):
+    from pairtext.operators import seq2seq as s2s
+
+    weights = training.train_seq2seq_lstm(spark, sf, f"{scratch}/lstm", iterations=8)
+    assert weights.count() == sum(rows for rows, _ in s2s.EXPECTED_SHAPES.values())
+    assert list(s2s.load_models(weights)) == ["seq2seq-trained"]
+    history = [r.loss for r in spark.read.parquet(f"{scratch}/lstm/history").orderBy("iteration").collect()]
+    assert len(history) == 8
+    assert history[-1] < history[0]
