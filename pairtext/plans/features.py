@@ -62,9 +62,14 @@ def bucket_idf_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tfidf_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Article bucket weights with one IDF fitted over every article."""
+    """Article bucket weights with one IDF fitted over every article.
+
+    The hashed vectors feed both the IDF fit and the cells, so they are staged once and
+    the article text is tokenized a single time.
+    """
     rows = feat.normalize_and_hash(pairs_with(spark, root, "article"), ["article"])
-    vectors = rows.select("pair_id", F.col("raw_features_article").alias("vec"))
+    vectors = stage(rows.select("pair_id", F.col("raw_features_article").alias("vec")),
+                    "tfidf_cells", "vectors")
     table = feat.idf_table(vectors, [])
     counts = feat.long_counts(vectors, ["pair_id"])
     # The IDF table has at most one row per bucket of the feature width.
@@ -73,31 +78,39 @@ def tfidf_cells(spark: SparkSession, root: str) -> DataFrame:
                   .select("pair_id", "bucket", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
 
+def staged_vectors(rows: DataFrame, widths: Sequence[tuple[str, int]], job: str,
+                   keep: Sequence[str] = ("pair_id", "split")) -> DataFrame:
+    """``keep`` plus ``raw_features_<f>`` for each ``(f, width)``, hashed in one pass and staged.
+
+    Only the sparse count vectors are written, so the IDF fits and the weighting that
+    follow read counts instead of tokenizing the text again.
+    """
+    hashed = rows
+    for f, w in widths:
+        hashed = feat.normalize_and_hash(hashed, [f], w)
+    return stage(hashed.select(*keep, *[f"raw_features_{f}" for f, _ in widths]), job, "hashed")
+
+
 def pair_features(spark: SparkSession, root: str) -> DataFrame:
     """Raw and weighted vectors for both fields, one IDF per field over all pairs."""
-    out = featurize(complete_pairs(spark, root), FIELDS, scope=())
+    hashed = staged_vectors(complete_pairs(spark, root), [(f, DEFAULT_WIDTH) for f in FIELDS],
+                            "pair_features")
+    out = weight_fields(hashed, FIELDS, fit_field_idf(hashed, FIELDS, ()), ())
     return out.select("pair_id", "split", "raw_features_article", "features_article",
                       "raw_features_highlights", "features_highlights")
 
 
 def _train_weighted(spark: SparkSession, root: str, width_article: int = DEFAULT_WIDTH,
                     width_highlights: int = DEFAULT_WIDTH) -> DataFrame:
-    rows = complete_pairs(spark, root)
-    if width_article == width_highlights:
-        return featurize(rows, FIELDS, scope=(), fit_rows=rows.where(F.col("split") == TRAIN),
-                         width=width_article)
-    # Both fields hashed in one pass at their own widths; each IDF is fitted on train rows.
     widths = (("article", width_article), ("highlights", width_highlights))
-    hashed = rows
-    for f, w in widths:
-        hashed = feat.normalize_and_hash(hashed, [f], w)
-    # Staged once, so the two fits and the weighting read counts instead of re-tokenizing.
-    hashed = stage(hashed.select("pair_id", "split", *[f"raw_features_{f}" for f, _ in widths]),
-                   "train_weighted", "hashed")
+    hashed = staged_vectors(complete_pairs(spark, root), widths, "train_weighted")
+    train = hashed.where(F.col("split") == TRAIN)
+    if width_article == width_highlights:
+        return weight_fields(hashed, FIELDS, fit_field_idf(train, FIELDS, ()), (), width_article)
+    # Fields of different widths are fitted and weighted one at a time.
     out = hashed
     for f, w in widths:
-        table = fit_field_idf(hashed.where(F.col("split") == TRAIN), [f], ())
-        out = weight_fields(out, [f], table, (), w)
+        out = weight_fields(out, [f], fit_field_idf(train, [f], ()), (), w)
     return out
 
 
