@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairtext.llm import byte_pairs, html_text, jaccard_join, kneser_ney, language_id, mixing, token_counts, toxicity
+from pairtext.llm import byte_pairs, html_text, jaccard_join, kneser_ney, language_id, mixing, neighbours, token_counts, toxicity
 from pairtext.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
