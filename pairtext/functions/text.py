@@ -18,7 +18,7 @@ STRIP_PATTERN = r"[^a-zA-Z\s]"
 # Token separator: one or more ASCII whitespace characters.
 SPLIT_PATTERN = r"\s+"
 # A text that is empty or only whitespace.
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"\A\s*\z"
 
 
 def _col(c) -> Column:

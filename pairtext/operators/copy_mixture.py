@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from pairtext.functions.metrics import EPSILON
 from pairtext.functions.vectors import DEFAULT_WIDTH, opened
-from pairtext.session import broadcast_if_small
 
 # Mixing weights tried when fitting λ.
 LAMBDA_GRID = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
@@ -121,7 +120,7 @@ def _with_x(rows: DataFrame, x_col: str, y_col: str) -> DataFrame:
 
 def _grid_losses(model: CopyMixture, train: DataFrame, x_col: str, y_col: str) -> list[float]:
     rows = _with_x(train, x_col, y_col).select("_xs", F.inline("_ycells"))
-    joined = rows.join(broadcast_if_small(model.prior), "bucket", "left")
+    joined = rows.join(model.prior, "bucket", "left")
     prior = F.coalesce(F.col("prior"), F.lit(model.floor))
     xn = F.when(F.col("_xs") > 0, F.col("xk") / F.col("_xs"))
     n_rows = train.count()
@@ -159,7 +158,7 @@ def score(model: CopyMixture, rows: DataFrame, x_col: str, y_col: str,
             F.lit(True).alias("cand"))))
     exploded = base.select("_row", *keys, "_xs", first_argmax(y_col).alias("_ytop"),
                            F.inline(candidates))
-    joined = exploded.join(broadcast_if_small(model.prior), "bucket", "left")
+    joined = exploded.join(model.prior, "bucket", "left")
     prior = F.coalesce(F.col("prior"), F.lit(model.floor))
     p = F.when(F.col("_xs") > 0, lam * F.col("xk") / F.col("_xs") + (1 - lam) * prior).otherwise(prior)
     joined = joined.withColumn("_p", p)

@@ -33,10 +33,14 @@ def weighted_examples(rows: DataFrame, input_col: str, target_col: str, classes:
 
 
 def fit(rows: DataFrame, input_col: str, target_col: str, classes: int,
-        reg: float = 1e-4, max_iter: int = 20) -> LogisticRegressionModel:
-    """Fit the softmax model on ``rows`` (sparse input and target vectors)."""
+        reg: float = 1e-4, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegressionModel:
+    """Fit the softmax model on ``rows`` (sparse input and target vectors).
+
+    Fitting ends when an iteration lowers the loss by less than the share ``tol``, or after
+    ``max_iter`` iterations.
+    """
     lr = LogisticRegression(family="multinomial", weightCol="weight", regParam=reg,
-                            elasticNetParam=0.0, maxIter=max_iter, standardization=True,
+                            elasticNetParam=0.0, maxIter=max_iter, tol=tol, standardization=True,
                             featuresCol="features", labelCol="label")
     examples = weighted_examples(rows, input_col, target_col, classes).persist()
     try:
@@ -55,7 +59,3 @@ def score(model: LogisticRegressionModel, rows: DataFrame, input_col: str,
     return (scored.withColumn("prediction", pred)
                   .withColumn("row_loss", m.cross_entropy(target, "prediction"))
                   .drop("_x", "_p", "_c", "_raw"))
-
-
-def mean_loss(rows: DataFrame, target_col: str, prediction_col: str) -> float:
-    return rows.select(F.avg(m.cross_entropy(vector_to_array(target_col), prediction_col))).first()[0]

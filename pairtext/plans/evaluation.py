@@ -106,8 +106,6 @@ def top_predicted_bucket(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
-# Reasons a score row is not to be trusted.
-REASONS = ("repeated", "null_target", "null_prediction", "bad_length", "negative", "not_normalized")
 # Tolerance on a prediction's sum before it counts as not normalized.
 SUM_TOLERANCE = 1e-4
 

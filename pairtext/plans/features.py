@@ -218,10 +218,8 @@ def fit_article_model(train_rows: DataFrame, width: int = DEFAULT_WIDTH) -> Pipe
 def weighted_cells(scored: DataFrame) -> DataFrame:
     """``(pair_id, bucket, tf, weight)`` from raw and weighted article vectors."""
     raw, w = opened("raw_features_article"), opened("features_article")
-    return (scored.select("pair_id", F.posexplode(raw["indices"]).alias("pos", "bucket"),
-                          raw["values"].alias("_rv"), w["values"].alias("_wv"))
-                  .select("pair_id", "bucket", F.col("_rv")[F.col("pos")].alias("tf"),
-                          F.col("_wv")[F.col("pos")].alias("weight")))
+    return scored.select("pair_id", F.inline(F.arrays_zip(
+        raw["indices"].alias("bucket"), raw["values"].alias("tf"), w["values"].alias("weight"))))
 
 
 def save_reload_feature_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:

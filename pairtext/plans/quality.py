@@ -19,7 +19,7 @@ from pairtext.sources.tables import news_pairs
 SPLITS = (TRAIN, *HELD_OUT)
 TEXT_COLUMNS = ("article", "highlights")
 # A pair id is 40 lower-case hexadecimal digits.
-PAIR_ID_PATTERN = r"^[0-9a-f]{40}$"
+PAIR_ID_PATTERN = r"\A[0-9a-f]{40}\z"
 # Partitions per split used by the feature job before its text work.
 REBALANCE_PARTITIONS = 200
 
@@ -58,13 +58,12 @@ def validate_pairs(spark: SparkSession, root: str, out_dir: str | None = None) -
     row per row and reason) under ``out_dir`` and returns the quarantine counts read back.
     """
     out_dir = out_dir or run_dir(spark, "validate_pairs")
-    checked = violations(news_pairs(spark, root)).persist()
+    checked = violations(news_pairs(spark, root))
     (checked.where(F.size("_reasons") == 0).drop("_reasons")
             .write.mode("overwrite").parquet(f"{out_dir}/clean"))
     (checked.where(F.size("_reasons") > 0)
             .select("pair_id", "split", "ingested_at", "published_at", F.explode("_reasons").alias("reason"))
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    checked.unpersist()
     quarantine = spark.read.parquet(f"{out_dir}/quarantine")
     return quarantine.groupBy("pair_id", "ingested_at", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -146,8 +145,9 @@ def split_leakage(spark: SparkSession, root: str) -> DataFrame:
     return total.where(F.col("train_pairs") > 0)
 
 
-def rebalance(rows: DataFrame, n: int = REBALANCE_PARTITIONS, splits=SPLITS) -> dict[str, DataFrame]:
-    """Each split spread round-robin over ``n`` partitions, as the feature job does."""
+def rebalance(rows: DataFrame, n: int = REBALANCE_PARTITIONS) -> dict[str, DataFrame]:
+    """Each split in ``rows`` spread round-robin over ``n`` partitions, as the feature job does."""
+    splits = sorted(r.split for r in rows.select("split").where("split is not null").distinct().collect())
     return {s: rows.where(F.col("split") == s).repartition(n) for s in splits}
 
 
@@ -160,10 +160,12 @@ def rebalance_splits(spark: SparkSession, root: str, n: int = REBALANCE_PARTITIO
         parts.append(sizes.agg(F.sum("c").alias("rows"), F.max("c").alias("largest_partition"))
                           .select(F.lit(s).alias("split"), "rows", F.lit(n).alias("partitions"),
                                   "largest_partition"))
+    if not parts:
+        return spark.createDataFrame([], "split string, rows bigint, partitions int, largest_partition bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("rows").isNotNull())
+    return out
 
 
 # DuckDB statements stating each job's result independently, for tests.

@@ -47,23 +47,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-# Key tables up to this many rows are broadcast to every task instead of shuffled.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a count proves it holds at most ``max_rows`` rows, else ``df``.
-
-    Meant for narrow key tables (ids, names); the count runs one job over them. Beyond the
-    bound the caller's join falls back to a shuffle join, which scales with the data.
-    """
-    from pyspark.sql import functions as F
-
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def stage(df: DataFrame, job: str, name: str = "staged") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the shared folder and read it back.
 

@@ -137,31 +137,31 @@ def parsed_rejects(parsed: DataFrame) -> DataFrame:
         "file_name", "split", "record", "reason", "excerpt")
 
 
-# Reading every physical line as a record, as the CSV reader does with default options.
-_LINE_FIELDS = 4
-_LINE_SCHEMA = ", ".join(f"c{i} STRING" for i in range(_LINE_FIELDS))
-
-
 def parse_exports_line_mode(files: DataFrame) -> DataFrame:
     """Each file read with default CSV options: every physical line starts a record.
 
-    Lines end at LF, CRLF or CR. The first line of a file is its header and names the
-    columns by position; blank lines are skipped; a line's fields beyond the header are
-    dropped and missing ones are null, as the default permissive mode does. Quoted line
-    breaks therefore split records and doubled quotes are not unescaped. Runs in the JVM.
+    Lines end at LF, CRLF or CR. The first line of a file is its header, without a leading
+    byte-order mark, and names the columns by position; blank lines are skipped; a line's
+    fields beyond the header are dropped and missing ones are null, as the default
+    permissive mode does. Quoted line breaks therefore split records and doubled quotes are
+    not unescaped. Runs in the JVM.
     """
-    per_file = files.select("file_name", "split",
-                            F.split(F.col("body"), r"\r\n|\r|\n").alias("_lines"))
+    body = F.regexp_replace("body", r"\A\uFEFF", "")
+    per_file = files.select("file_name", "split", F.split(body, r"\r\n|\r|\n").alias("_lines"))
+    # The widest header sets how many fields of a line are read.
+    commas = F.regexp_count(F.element_at("_lines", 1), F.lit(","))
+    fields = (per_file.agg(F.max(commas)).first()[0] or 0) + 1
+    schema = ", ".join(f"c{i} STRING" for i in range(fields))
     lines = per_file.select(
         "file_name", "split",
-        F.from_csv(F.element_at("_lines", 1), _LINE_SCHEMA).alias("h"),
+        F.from_csv(F.element_at("_lines", 1), schema).alias("h"),
         F.posexplode("_lines").alias("line_no", "line"))
     body = (lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
-                 .select("file_name", "split", "h", F.from_csv("line", _LINE_SCHEMA).alias("f")))
+                 .select("file_name", "split", "h", F.from_csv("line", schema).alias("f")))
 
     def by_name(name: str):
         out = F.lit(None).cast("string")
-        for i in reversed(range(_LINE_FIELDS)):
+        for i in reversed(range(fields)):
             out = F.when(F.col(f"h.c{i}") == name, F.col(f"f.c{i}")).otherwise(out)
         return out.alias(name)
 

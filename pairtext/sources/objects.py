@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairtext.session import broadcast_if_small
 
 # Published directories and the split each holds.
 TRAIN_DIR = "train_data_preprocessed"
@@ -58,7 +57,7 @@ def with_row_id(listing: DataFrame) -> DataFrame:
 
 def _pick(listing: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of ``listing`` (with ``_rid``) whose id is in ``chosen._rid``."""
-    return listing.join(broadcast_if_small(chosen.select("_rid")), "_rid", "left_semi")
+    return listing.join(chosen.select("_rid"), "_rid", "left_semi")
 
 
 def distinct_versions(listing: DataFrame) -> DataFrame:

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-NEWS_PAIR_COLUMNS = [
-    "pair_id", "split", "outlet", "section", "published_at", "ingested_at", "article", "highlights",
-]
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
