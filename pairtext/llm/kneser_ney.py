@@ -69,12 +69,18 @@ def _count(batches):
 
 
 def _discounts(counts_of_counts: dict[int, int]) -> list[float]:
-    """What modified Kneser-Ney takes from counts of one, two, and three or more."""
+    """What modified Kneser-Ney takes from counts of one, two, and three or more.
+
+    Where the texts are too few or too regular to estimate it, fixed discounts are taken, so
+    every character keeps a probability in every context.
+    """
     n = [counts_of_counts.get(i, 0) for i in range(5)]
-    if not n[1]:
-        return [0.0, 0.0, 0.0]
-    share = n[1] / (n[1] + 2 * n[2])
-    return [min(max(i - (i + 1) * share * n[i + 1] / n[i], 0.0), float(i)) if n[i] else 0.0 for i in (1, 2, 3)]
+    if all(n[1:]):
+        share = n[1] / (n[1] + 2 * n[2])
+        found = [i - (i + 1) * share * n[i + 1] / n[i] for i in (1, 2, 3)]
+        if all(0 < cut < i for i, cut in enumerate(found, 1)):
+            return found
+    return [0.5, 1.0, 1.5]
 
 
 @dataclass
