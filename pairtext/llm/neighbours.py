@@ -8,6 +8,7 @@ the query is compared with all vectors exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,9 +164,19 @@ def nearest_neighbours(
     common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     rows = rows.where(F.size("vector") == (common.width if common else 0))
 
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
-    parts = min(partitions, drawn.num_rows // PARTITION_SAMPLES)
-    router = fit(_matrix(drawn.column(0)), parts) if parts > 1 else None
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = [_matrix(batch.column(0)) for batch in batches if batch.num_rows]
+        parts = min(partitions, sum(map(len, drawn)) // PARTITION_SAMPLES)
+        layers = fit(np.concatenate(drawn), parts).layers if parts > 1 else []
+        yield pa.record_batch([
+            pa.array([*range(len(layers))], pa.int32()), pa.array([x.shape[-1] for x in layers], pa.int32()),
+            pa.array([x.ravel() for x in layers], pa.list_(pa.float32()))], names=["layer", "width", "weights"])
+
+    # The bounded sample is fitted in one task, so the Spark driver only gets the weights.
+    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").repartition(1)
+    layers = sorted(drawn.mapInArrow(train, "layer int, width int, weights array<float>").collect())
+    layers = [np.array(x.weights, np.float32).reshape((-1, x.width) if x.layer % 2 == 0 else -1) for x in layers]
+    router = Router(layers) if layers else None
     sent = vectors.sparkSession.sparkContext.broadcast(router)
 
     @F.arrow_udf("array<int>")
