@@ -79,6 +79,20 @@ def run(cell: LstmCell, xs: np.ndarray, h: np.ndarray | None = None,
     return h, c, steps
 
 
+def generate(model: Seq2Seq, xs: np.ndarray, steps: int) -> np.ndarray:
+    """Classes (n, steps) that the decoder chooses when it reads its own last choice each time.
+
+    Its first step reads zeros. The likeliest class is chosen, the lowest of several.
+    """
+    h, c, _ = run(model.encoder, xs)
+    last, chosen = np.zeros((len(xs), model.classes)), np.zeros((len(xs), steps), np.int32)
+    for t in range(steps):
+        h, c = step(model.decoder, last, h, c)
+        chosen[:, t] = np.argmax(h @ model.V + model.d, axis=1)
+        last = np.eye(model.classes)[chosen[:, t]]
+    return chosen
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
     e = np.exp(shifted)

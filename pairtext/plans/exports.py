@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairtext.session import run_dir
 from pairtext.sources import csv_files as cf
+from pairtext.sources import csv_folder
 from pairtext.sources.tables import read_table
 
 CSV_EXPORTS = "csv_exports"
@@ -39,3 +42,20 @@ def parse_pair_csv(spark: SparkSession, root: str, rejects_target: str | None =
 def parse_pair_csv_line_mode(spark: SparkSession, root: str) -> DataFrame:
     """The exports read with default CSV options, one record per physical line."""
     return cf.parse_exports_line_mode(exports(spark, root))
+
+
+def import_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      schema: T.StructType | None = None) -> DataFrame:
+    """Load a folder of export files by path and account for every record, per file.
+
+    Returns file_name, split (the name up to its first hyphen), header, loaded and rejected
+    records, and how many loaded ones lack an article or highlights. See `csv_folder` for the
+    tables that it writes below ``out_dir``.
+    """
+    found = csv_folder.import_folder(spark, folder, out_dir, schema)
+    lacking = [F.col(c).isNull() if c in found.records.columns else F.lit(True) for c in ("article", "highlights")]
+    loaded = found.records.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("loaded"), F.count_if(lacking[0] | lacking[1]).alias("incomplete"))
+    rejected = found.rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
+    counts = found.headers.join(loaded, "file_name", "left").join(rejected, "file_name", "left").na.fill(0)
+    return counts.select("file_name", F.split("file_name", "-")[0].alias("split"), "header", "loaded", "rejected", "incomplete")

@@ -23,8 +23,8 @@ RECORD_COLUMNS = ["id", "highlights", "section", "features_article", "features_h
 VECTOR_FIELDS = ("features_article", "features_highlights")
 
 
-def listing(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, SHARD_OBJECTS)
+def listing(spark: SparkSession, root: str, table: str = SHARD_OBJECTS) -> DataFrame:
+    return read_table(spark, root, table)
 
 
 def split_of(directory) -> F.Column:
@@ -72,13 +72,13 @@ def split_concatenated_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_published(spark: SparkSession, root: str, dirs=ob.PUBLISHED_DIRS,
-                   job: str = "published_load") -> tuple[DataFrame, DataFrame]:
-    """(records, rejects) of the current visible objects in ``dirs``.
+                   job: str = "published_load", table: str = SHARD_OBJECTS) -> tuple[DataFrame, DataFrame]:
+    """(records, rejects) of the current visible objects in ``dirs`` that ``table`` lists.
 
     Records carry object_name, split and the record fields; rejects carry object_name,
     generation, reason (not_utf8, not_json, not_object) and an excerpt.
     """
-    objects = ob.current_objects(listing(spark, root), dirs)
+    objects = ob.current_objects(listing(spark, root, table), dirs)
     scanned = staged_scan(spark, objects, job, dirs)
     recs = jv.records(scanned, keep=("object_name", "directory")).withColumn(
         "split", split_of("directory"))

@@ -42,6 +42,7 @@ VALUE_SCHEMA = T.StructType([
 # Fields of a published shard record; vectors come back as MLlib vectors.
 RECORD_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
+    T.StructField("pair_id", T.StringType()),
     T.StructField("highlights", T.StringType()),
     T.StructField("section", T.StringType()),
     T.StructField("features_article", VectorUDT()),
