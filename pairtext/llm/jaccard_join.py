@@ -41,14 +41,17 @@ def similar_documents(
     keyed = texts.mapInArrow(_keyed_parts(width, threshold), _KEYED)
     met = keyed.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_first_of_key, _KEYED).checkpoint()
 
-    sizes = met.where("size is not null").select("doc", F.col("size").alias("n_shingles"))
-    links = met.where("other is not null").groupBy("doc", "other").agg(F.max("key").alias("same"))
-    groups = components(links.where("same = 0").select("doc", "other"))
+    sizes = met.where("size is not null").select("doc", F.col("size").alias("n_shingles"), F.col("key").alias("first"))
+    links = met.where("other is not null").groupBy("doc", "other").agg(F.max("key").alias("same"), F.min("key").alias("equal_only"))
+    # Copies in different batches each have candidates of their own, so candidate links between
+    # copies count here; of each set, only the first document is compared.
+    groups = components(links.where("equal_only = 0").select("doc", "other"))
 
     # A large group is cut into blocks, and every two blocks meet in a task of their own.
     weighed = groups.withColumnRenamed("node", "doc").join(
-        sizes.groupBy("doc").agg(F.sum("n_shingles").alias("weight")), "doc")
-    blocks = weighed.groupBy("component").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+        sizes.groupBy("doc").agg(F.sum("n_shingles").alias("weight"), F.max("first").alias("first")).where("first = 1"), "doc")
+    blocks = weighed.groupBy("component").agg(
+        F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("docs")).where("docs > 1")
     places = weighed.join(blocks, "component").select(
         "doc", "component", "blocks", F.pmod(F.xxhash64("doc"), "blocks").alias("block"))
     places = places.select("doc", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"))
@@ -126,20 +129,22 @@ def _keyed_parts(width: int, threshold: Threshold):
 def _first_of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every document to the first one with its key; rows arrive sorted by key.
 
-    Gives rows with a size for the documents and rows with `other` for the links, whose `key`
-    is 1 if both sets are equal and else 0.
+    Gives rows with a size for the documents, whose `key` is 1 for the first document with its
+    set and else 0, and rows with `other` for the links, whose `key` is 1 if both sets are equal
+    and else 0.
     """
     last_key, last_doc = None, 0
     for batch in batches:
         sized = np.asarray(batch.column(3).is_valid())
         done = np.asarray(batch.column(2).is_valid())
-        if sized.any():
-            rows = batch.filter(pa.array(sized))
+        known = np.asarray(batch.column(1).is_valid())
+        if (sized & (done | ~known)).any():
+            rows = batch.filter(pa.array(sized & (done | ~known)))
             yield _table(np.zeros(rows.num_rows, np.int64), rows.column(1), None, rows.column(3))
         if done.any():
             rows = batch.filter(pa.array(done))
             yield _table(np.asarray(rows.column(3).is_valid()).astype(np.int64), rows.column(1), rows.column(2))
-        rows = batch.filter(pa.array(~done & np.asarray(batch.column(1).is_valid())))
+        rows = batch.filter(pa.array(~done & known))
         if not rows.num_rows:
             continue
         keys, docs = np.asarray(rows.column(0)), np.asarray(rows.column(1))
@@ -150,7 +155,9 @@ def _first_of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             first[0] = last_doc
         first = first[np.cumsum(new) - 1]
         last_key, last_doc = keys[-1], first[-1]
-        same = np.asarray(rows.column(3).is_valid()).astype(np.int64)
+        sized = np.asarray(rows.column(3).is_valid())
+        same = sized.astype(np.int64)
+        yield _table((docs == first)[sized].astype(np.int64), docs[sized], None, rows.column(3).drop_null())
         links = np.unique(np.stack([same, docs, first])[:, docs != first], axis=1)
         yield _table(links[0], links[1], links[2])
 

@@ -52,6 +52,17 @@ def test_similar_documents_equal_brute_force(spark, width, threshold):
     assert jaccard_join.similar_documents(table.limit(0)).count() == 0
 
 
+def test_near_copies_of_copies_in_different_batches_are_compared(spark):
+    batches = [], []
+    for i in range(0, 400, 4):  # a text, its copy, and two texts that each extend the one before
+        text = [f"w{i}x{at}" for at in range(26)]
+        batches[0].extend([(i, " ".join(text[:22])), (i + 2, " ".join(text[:24]))])
+        batches[1].extend([(i + 1, " ".join(text[:22])), (i + 3, " ".join(text))])
+    table = spark.createDataFrame(spark.sparkContext.parallelize([*batches[0], *batches[1]], 2), "doc_id long, text string")
+    found = jaccard_join.similar_documents(table, width=3, threshold=(9, 10)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 4 for i in range(400)}
+
+
 def test_components_follow_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
