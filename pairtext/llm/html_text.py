@@ -1,16 +1,15 @@
-"""The main text of web pages, found by composite text density.
+"""The main text of web pages, found by text density.
 
-A page's elements form a tree. An element's density is its characters per tag, lowered by the
-share of them that stands in links. The element whose children have the largest sum of
+A page's elements form a tree. An element's density is its characters outside links
+per tag. The element whose children have the largest sum of
 densities lies in the article; the lowest density on the path from there to the body is what
-a subtree must reach to belong to the main text. Elements that say by tag, class or id that
-they are menus, adverts, comments or the like never belong to it.
+the parts around it must reach to belong to the main text. Elements that say by tag, class or
+id that they are menus, adverts, comments or the like never belong to it.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter
 
@@ -24,14 +23,14 @@ _MARKUP = re.compile(
     re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[a-z]{2,}")
 
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}  # hold text, not markup
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-NOT_TEXT = {"aside", "button", "datalist", "dialog", "footer", "form", "head", "menu", "nav", "noscript", "object", "select", "svg",
-            "template"} | RAW
+NEVER_TEXT = {"button", "datalist", "head", "noscript", "object", "select", "svg", "template"} | RAW
+BESIDE_TEXT = {"aside", "footer", "menu", "nav"}
 NOT_TEXT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                   "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                   "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
@@ -45,25 +44,43 @@ CLOSED_BY = {  # an open element of these ends where one of those begins
 CLOSES = {new: {old for old, by in CLOSED_BY.items() if new in by} for new in set().union(*CLOSED_BY.values())}
 LISTS = {"div", "dl", "ol", "section", "table", "ul"}  # elements that may hold only links
 BARRIERS = {"table", "ul", "ol", "dl", "article", "section", "div", "body", "td", "th", "select"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = HEADINGS | {"blockquote", "figure", "p", "pre"}
+
+# How surely an element is not main text.
+TEXT, DOUBTFUL, BESIDE, NEVER = range(4)
 
 
 class _Element:
-    __slots__ = ("chars", "children", "density", "drop", "link_chars", "link_tags", "parent", "tag", "tags", "texts")
+    __slots__ = ("chars", "children", "density", "drop", "kind", "link_chars", "link_tags", "parent", "tag", "tags")
 
-    def __init__(self, tag: str, parent: _Element | None, drop: bool):
-        self.tag, self.parent, self.drop = tag, parent, drop
+    def __init__(self, tag: str, parent: _Element | None, kind: int):
+        self.tag, self.parent, self.kind = tag, parent, kind
         self.children: list[_Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = 0.0
-
-
-def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in NOT_TEXT or (tag == "header" and not inside):
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return bool(names and not NOT_TEXT_NAMES.isdisjoint(_WORD.findall(names))) or bool(_HIDDEN.search(attributes))
+        self.density, self.drop = 0.0, False
+
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
+
+def _kind(tag: str, attributes: str, inside: bool) -> int:
+    if tag in NEVER_TEXT:
+        return NEVER
+    if tag in BESIDE_TEXT:
+        return BESIDE
+    kind = DOUBTFUL if tag in ("dialog", "form") or (tag == "header" and not inside) else TEXT
+    if not attributes:
+        return kind
+    for name in " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split():
+        words = set(_WORD.findall(name))
+        telling = words & NOT_TEXT_NAMES
+        if telling:
+            if telling & {"comment", "comments"}:
+                return BESIDE
+            kind = DOUBTFUL
+    return DOUBTFUL if _HIDDEN.search(attributes) else kind
 
 
 def _close(here: _Element, node: _Element, open_tags: Counter[str]) -> _Element:
@@ -76,7 +93,7 @@ def _close(here: _Element, node: _Element, open_tags: Counter[str]) -> _Element:
 
 def _parse(page: str) -> tuple[_Element, list[_Element], list]:
     """Root, all elements in page order, and the page's texts and block bounds with their elements."""
-    root = _Element("body", None, False)
+    root = _Element("body", None, TEXT)
     elements, flow = [root], []
     here, at = root, 0
     open_tags: Counter[str] = Counter()
@@ -100,8 +117,6 @@ def _parse(page: str) -> tuple[_Element, list[_Element], list]:
                 if tag not in INLINE:
                     flow.append((here, None))
             continue
-        if tag in ("html", "body"):
-            tag = "div"
         if any(open_tags[old] for old in CLOSES.get(tag, ())):
             node = here
             while node.tag not in CLOSES[tag] and node.tag not in BARRIERS:
@@ -110,9 +125,11 @@ def _parse(page: str) -> tuple[_Element, list[_Element], list]:
                 here = _close(here, node, open_tags)
         if tag not in INLINE:
             flow.append((here, None))
-        elif tag == "br":
+        if tag in ("html", "body"):  # the root stands for both
+            continue
+        if tag == "br":
             flow.append((here, " "))
-        new = _Element(tag, here, here.drop or _is_dropped(tag, mark[3], open_tags["article"] + open_tags["main"] > 0))
+        new = _Element(tag, here, _kind(tag, mark[3], open_tags["article"] + open_tags["main"] > 0))
         here.children.append(new)
         elements.append(new)
         if tag in RAW:
@@ -123,6 +140,47 @@ def _parse(page: str) -> tuple[_Element, list[_Element], list]:
             open_tags[tag] += 1
 
 
+def _drop(elements: list[_Element]) -> None:
+    """Mark what is not main text by its tag or name."""
+    for element in elements[1:]:
+        named = element.kind != TEXT and element.tag not in ("main", "article")
+        element.drop = element.parent.drop or element.kind == NEVER or named
+
+
+def _take(root: _Element, elements: list[_Element], best: _Element, path: set[_Element]) -> set[_Element]:
+    """The elements of the main text.
+
+    The article, or else each dense part around it, is taken whole, without what is dropped by
+    name and lists of links.
+    """
+    least = min(e.density for e in path)
+    article = next((e for tag in ("article", "main") for e in elements if e in path and e.tag == tag), None)
+    wrappers, node = set(), article.parent if article else best
+    while node:
+        wrappers.add(node)
+        node = node.parent
+
+    taken = {root}
+    for element in elements:
+        if element not in taken:
+            continue
+        parts = [c for c in element.children if not c.drop]
+        plain = [c for c in parts if c in path or c.tag not in LISTS or 2 * c.link_chars <= c.chars]
+        if element not in wrappers:
+            taken.update(plain)
+            continue
+        dense = [c in path or c.tag in INLINE or (c.density >= least and c.chars > 0) for c in parts]
+        taken.update(c for c, is_dense in zip(parts, dense, strict=True) if is_dense)
+        if element is best:  # its short paragraphs, and what stands between its dense parts
+            blocks = [at for at, c in enumerate(parts) if dense[at] and c.tag not in INLINE]
+            between = set(parts[blocks[0] : blocks[-1]]) if blocks else set()
+            taken.update(c for c in plain if c.tag in PROSE or c in between)
+        for part, after in zip(parts[-2::-1], parts[:0:-1], strict=True):
+            if part.tag in HEADINGS and after in taken:
+                taken.add(part)
+    return taken
+
+
 def main_text(page: str) -> str:
     """Blocks of the main text in page order, two line feeds between them."""
     root, elements, flow = _parse(page)
@@ -132,36 +190,22 @@ def main_text(page: str) -> str:
     for element in reversed(elements):  # children come after their parents
         if element.tag == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
-        if element.parent:
+        if element.parent and element.kind != NEVER:
             element.parent.chars += element.chars
             element.parent.tags += element.tags + 1
             element.parent.link_chars += element.link_chars
             element.parent.link_tags += element.link_tags
-    linked = root.link_chars / max(root.chars, 1)
+    _drop(elements)
     for element in elements:
-        element.density = element.chars / max(element.tags, 1)
-        if linked and element.chars:
-            plain = max(element.chars - element.link_chars, 1)
-            base = math.log(element.chars / plain * element.link_chars + linked * element.chars + math.e)
-            share = element.chars * max(element.tags, 1) / (max(element.link_chars, 1) * max(element.link_tags, 1))
-            element.density *= max(math.log(share), 0) / math.log(base)
+        element.density = element.plain_chars / max(element.tags, 1)
 
     best = max((e for e in elements if not e.drop), key=lambda e: sum(c.density for c in e.children if not c.drop))
-    path = {best}
-    while best.parent:
-        best = best.parent
-        path.add(best)
-    least = min(e.density for e in path)
+    path, node = set(), best
+    while node:
+        path.add(node)
+        node = node.parent
+    taken = _take(root, elements, best, path)
 
-    # A dense part of the body is taken whole, without what is dropped by name and lists of links.
-    taken = {root}
-    for element in elements[1:]:
-        if element.drop or element.parent not in taken:
-            continue
-        dense = element.density >= least or element in path or element.tag in INLINE
-        links = element.tag in LISTS and 2 * element.link_chars > element.chars
-        if dense or (element.parent is not root and not links):
-            taken.add(element)
     blocks, block = [], []
     for element, text in [*flow, (root, None)]:
         if text is None:

@@ -72,6 +72,16 @@ def test_main_text_of_a_page(spark):
     assert found == {0: "A title & more\n\nFirst bold text, long enough to count as an article. Next line\n\nTi.", 1: "", 2: "", 3: "plain <text", 4: "", 5: ""}
 
 
+STORY = "<h1>Title</h1>" + "<p>A made-up sentence that is long enough for a story, and one more.</p>" * 8 + "<p>End.</p>"
+
+
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>", "<div><div>{}</div></div>", "<main>{}</main>", "<div><article>{}</article></div>"])
+def test_thin_parts_without_a_telling_name_are_left_out(around):
+    notice, teaser = '<div class="x1">All rights reserved.</div>', '<div class="x2"><h3>More</h3><p>A teaser, <a href="/t">read on</a></p></div>'
+    text = html_text.main_text(f"<html><head><title>T</title></head><body>{notice}{around.format(STORY)}{teaser}</body></html>")
+    assert text.startswith("Title\n\nA made-up") and text.endswith("one more.\n\nEnd.")
+
+
 def test_likeness_is_the_exact_share_of_common_pieces(spark):
     draw = random.Random(8)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
