@@ -4,7 +4,8 @@ A page's elements form a tree. An element's density is its characters outside li
 per tag. The element whose children have the largest sum of
 densities lies in the article; the lowest density on the path from there to the body is what
 the parts around it must reach to belong to the main text. Elements that say by tag, class or
-id that they are menus, adverts, comments or the like never belong to it.
+id that they are menus, adverts, comments or the like do not belong to it, unless the article
+itself stands in them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ BESIDE_TEXT = {"aside", "footer", "menu", "nav"}
 NOT_TEXT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                   "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                   "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+# Words that may stand beside those in a class name: "site-footer" is a footer, "has-sidebar" is no sidebar.
+PLAIN_NAMES = {"area", "bar", "block", "body", "bottom", "box", "buttons", "container", "global", "inner", "item", "left", "links", "list",
+               "main", "outer", "page", "primary", "right", "secondary", "section", "site", "slot", "top", "widget", "wrap", "wrapper"}
 CLOSED_BY = {  # an open element of these ends where one of those begins
     "p": {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2",
           "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"},
@@ -76,7 +80,7 @@ def _kind(tag: str, attributes: str, inside: bool) -> int:
     for name in " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split():
         words = set(_WORD.findall(name))
         telling = words & NOT_TEXT_NAMES
-        if telling:
+        if telling and words <= NOT_TEXT_NAMES | PLAIN_NAMES:
             if telling & {"comment", "comments"}:
                 return BESIDE
             kind = DOUBTFUL
@@ -140,11 +144,23 @@ def _parse(page: str) -> tuple[_Element, list[_Element], list]:
             open_tags[tag] += 1
 
 
-def _drop(elements: list[_Element]) -> None:
-    """Mark what is not main text by its tag or name."""
+def _drop(root: _Element, elements: list[_Element]) -> None:
+    """Mark what is not main text by its tag or name, but nothing that the article stands in."""
+    for element in elements[1:]:
+        element.drop = element.parent.drop or element.kind == NEVER
+    articles = [e for e in elements if e.tag in ("main", "article") and e.kind == TEXT and e.plain_chars and not e.drop]
+    core = max(articles, key=lambda e: (e.tag == "main", e.plain_chars), default=root)
+    most, inner = core.plain_chars / 2, core
+    while inner:  # down to the smallest element with most of its text
+        core = inner
+        inner = next((c for c in core.children if c.plain_chars > most and c.kind <= DOUBTFUL), None)
+    around = set()
+    while core:
+        around.add(core)
+        core = core.parent
     for element in elements[1:]:
         named = element.kind != TEXT and element.tag not in ("main", "article")
-        element.drop = element.parent.drop or element.kind == NEVER or named
+        element.drop = element.parent.drop or element.kind == NEVER or (named and element not in around)
 
 
 def _take(root: _Element, elements: list[_Element], best: _Element, path: set[_Element]) -> set[_Element]:
@@ -195,7 +211,7 @@ def main_text(page: str) -> str:
             element.parent.tags += element.tags + 1
             element.parent.link_chars += element.link_chars
             element.parent.link_tags += element.link_tags
-    _drop(elements)
+    _drop(root, elements)
     for element in elements:
         element.density = element.plain_chars / max(element.tags, 1)
 

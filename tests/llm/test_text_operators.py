@@ -82,6 +82,16 @@ def test_thin_parts_without_a_telling_name_are_left_out(around):
     assert text.startswith("Title\n\nA made-up") and text.endswith("one more.\n\nEnd.")
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="content has-sidebar">{}</div>', '<div class="no-sidebar">{}</div>', '<div class="category-social">{}</div>',
+    "<form><nav>menu</nav><div>{}</div></form>", '<div class="sidebar"><article>{}</article></div>'])
+def test_an_article_is_not_lost_by_the_names_around_it(around):
+    comments = '<div class="comments">' + "<p>A made-up comment of a reader, longer than the story is.</p>" * 20 + "</div>"
+    text = html_text.main_text(f'<html><body>{around.format(STORY)}<div class="site-footer">somebody</div></body></html>')
+    assert text.startswith("Title\n\nA made-up") and text.endswith("one more.\n\nEnd.")
+    assert "reader" not in html_text.main_text(f"<body><article>{STORY}</article>{comments}</body>")
+
+
 def test_likeness_is_the_exact_share_of_common_pieces(spark):
     draw = random.Random(8)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
