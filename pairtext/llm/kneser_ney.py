@@ -23,6 +23,8 @@ SHARD_ROWS = 3_000_000  # weights in a shard: about 50 MB
 SHARDS_AT_ONCE = 4  # in one pass over the texts
 COUNTED_GRAMS = 2_000_000  # distinct n-grams that a counting task holds before it sends them on
 CALIBRATION_SHARE = 5  # one in so many trusted documents sets thresholds instead of counts
+LEAST_TEXTS = 30  # that a language needs to have a limit of its own
+EVEN_LENGTH = 1_000  # characters at which chance and real differences between texts spread log perplexity alike
 
 
 def _mask(length: int) -> int:
@@ -193,9 +195,11 @@ def score_quality(
     """Perplexity of every document and whether it is within what trusted text of its language has.
 
     `trusted` has the ids of trusted documents in a column named as in `docs`. The model counts
-    four fifths of them; the rest set each language's limit, the given quantile of their
-    perplexity. Languages without any have the limit of all languages together, and so do
-    documents without a language. Returns one row per input row: id, language, `perplexity`,
+    four fifths of them; the rest set the limits. A limit is a language's median, widened by the
+    given quantile of how far trusted texts of all such languages lie from theirs. Short texts
+    vary more by chance, so their limits are wider. Below a quantile of 1, the farthest text
+    never sets a limit alone. Languages with few trusted texts have the limit of all languages
+    together, and so do documents without a language. Returns one row per input row: id, language, `perplexity`,
     `limit` and `keep`. Null and empty texts have a null perplexity and are not kept. If no
     trusted text is left to set a limit, all other documents are kept.
     """
@@ -203,13 +207,22 @@ def score_quality(
     ids = trusted.select(F.col(id_column).alias("id")).where("id is not null").distinct()
     fold = F.pmod(F.crc32(F.concat(F.lit("limit"), F.col("id").cast("string"))), F.lit(CALIBRATION_SHARE))
     model = CharacterModel(texts.join(ids.where(fold != 0), "id", "left_semi"))
-    scored = model.with_perplexity(texts).drop("text").checkpoint()
-
-    held_out = scored.join(ids.where(fold == 0), "id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    limits = held_out.groupBy("language").agg(limit.alias("own_limit"))
-    overall = held_out.agg(limit.alias("limit")).first().limit
-    overall = F.lit(math.inf if overall is None else overall)
-    found = scored.join(limits, "language", "left").withColumn("limit", F.coalesce("own_limit", overall))
+    scored = model.with_perplexity(texts).withColumn("length", F.char_length("text")).drop("text").checkpoint()
+
+    spread = F.sqrt(1 + EVEN_LENGTH / F.greatest("length", F.lit(1)))
+    held_out = scored.join(ids.where(fold == 0), "id", "left_semi").where("perplexity is not null")
+    held_out = held_out.select("language", F.ln("perplexity").alias("surprise"), spread.alias("spread")).checkpoint()
+    middle = F.percentile_approx("surprise", 0.5, 10_000)
+    n, centre = held_out.agg(F.count("*"), middle).first()
+    centres = held_out.groupBy("language").agg(middle.alias("own"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).drop("n")
+    share = quantile if quantile == 1 or not n else min(quantile, max(1 - 1.5 / n, 0.0))
+
+    def farthest(middle: Column) -> Column:
+        return F.percentile_approx((F.col("surprise") - middle) / F.col("spread"), share, 10_000)
+
+    own, overall = held_out.join(centres, "language", "left").agg(farthest(F.col("own")), farthest(F.lit(centre).cast("double"))).first()
+    limit = F.coalesce(F.col("own") + F.lit(own).cast("double") * spread, F.lit(centre).cast("double") + F.lit(overall).cast("double") * spread)
+    limit = F.coalesce(F.exp(limit + 1e-9), F.lit(math.inf))  # a text at the limit is within it
+    found = scored.join(centres, "language", "left").withColumn("limit", limit)
     keep = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))
     return found.select(F.col("id").alias(id_column), F.col("language").alias(language_column), "perplexity", "limit", keep.alias("keep"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -84,6 +85,21 @@ def test_perplexity_sets_junk_apart_and_shards_agree(spark):
     assert kneser_ney.score_quality(table, table.limit(0)).where("keep").count() == 161
 
 
+def test_one_odd_trusted_text_or_a_rare_language_does_not_set_a_limit(spark):
+    draw = random.Random(8)
+    held_out = [i for i in range(1500) if zlib.crc32(f"limit{i}".encode()) % kneser_ney.CALIBRATION_SHARE == 0]
+    rows = {i: (i, words(draw, "aeinrst", draw.choice([20, 60])), "en", None) for i in range(400)}
+    rows[held_out[0]] = (held_out[0], words(draw, "#$%&XYZ", 60), "en", None)
+    rare = [i for i in held_out if i >= 400][0]  # the only trusted text of its language, and an easy one
+    rows[rare] = (rare, "aeinrst " * 60, "rare", None)
+    rows |= {i: (i, words(draw, "aeinrst", 60), "rare", None) for i in range(2000, 2040)}
+    rows |= {i: (i, words(draw, "#$%&XYZ", 60), "en", None) for i in range(3000, 3020)}
+    table = spark.createDataFrame([*rows.values()], DOCS)
+    kept = {r.doc_id for r in kneser_ney.score_quality(table, table.where("doc_id < 2000")).where("keep").collect()}
+    assert not kept & {held_out[0], *range(3000, 3020)}
+    assert len(kept & {*range(2000, 2040)}) >= 36 and len(kept & {*range(400)}) >= 390
+
+
 def test_probabilities_add_up_to_one(spark):
     draw = random.Random(6)
     model = kneser_ney.CharacterModel(spark.createDataFrame([(words(draw, "abc", 300),)], "text string"))
