@@ -22,10 +22,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, float]], budget: Column) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str | None, float]], budget: Column) -> DataFrame:
     """Split a budget over a tree whose leaves have a `capacity`; adds `budget` to each leaf.
 
-    `weights` has, for each level, the weights of its names; other names have weight 1. The
+    `weights` has, for each level, the weights of its names; each other name has the weight
+    given for None, or else 1. The
     budgets add up to the whole budget or, if that is less, to the capacity of all leaves with
     a positive weight.
     """
@@ -33,8 +34,9 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Map
     for depth, level in enumerate(levels):
         nodes = leaves.groupBy(*levels[: depth + 1]).agg(F.sum("capacity").cast("double").alias("capacity"))
         nodes = nodes.join(above, levels[:depth]) if depth else nodes.crossJoin(F.broadcast(above))  # one row
-        given = F.create_map(*[F.lit(x) for pair in weights[depth].items() for x in pair]) if weights[depth] else F.create_map()
-        weight = F.coalesce(given[F.col(level)].cast("double"), F.lit(1.0)) if weights[depth] else F.lit(1.0)
+        weight = F.lit(float(weights[depth].get(None, 1.0)))
+        if named := [F.lit(x) for pair in weights[depth].items() if pair[0] is not None for x in pair]:
+            weight = F.coalesce(F.create_map(*named)[F.col(level)].cast("double"), weight)
         nodes = nodes.withColumn("weight", weight).where("weight > 0")
         # Children that fill up first come first; the rest share what those leave. The share per
         # weight is largest after the last child that fills up.
@@ -49,7 +51,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Map
 
 
 def mix(
-    docs: DataFrame, levels: Mapping[str, Column], weights: Sequence[Mapping[str, float]], tokens: Column,
+    docs: DataFrame, levels: Mapping[str, Column], weights: Sequence[Mapping[str | None, float]], tokens: Column,
     budget_share: float = 1.0, most_epochs: int = 2, seed: int = 0, id_column: str = "doc_id",
 ) -> DataFrame:
     """Choose documents so that their tokens follow the weights of a tree of sources.

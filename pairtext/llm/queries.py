@@ -59,8 +59,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-# Target weights by domain, language and source; names that are not listed have weight 1.
-MIXTURE = ({"web": 0.65, "reference": 0.35}, {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}, {"src0": 9.0})
+# Target weights by domain, language and source. None stands for each name that is not listed, so
+# that unknown domains and languages take little from the listed ones; other sources have weight 1.
+MIXTURE = ({"web": 0.65, "reference": 0.35, None: 0.01}, {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14, None: 0.01}, {"src0": 9.0})
 
 
 def source_tree() -> dict:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairtext.llm import jaccard_join, kneser_ney, language_id, mixing, neighbours, toxicity
+from pairtext.llm import jaccard_join, kneser_ney, language_id, mixing, neighbours, queries, toxicity
 from pairtext.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, component string"
@@ -144,6 +144,16 @@ def test_budgets_go_to_siblings_before_they_go_up(spark):
         ("a", "x"): 10.0, ("a", "y"): round(370 * 2 / 3 - 10, 6), ("b", "x"): round(370 / 3, 6), ("c", "x"): 30.0}
 
 
+def test_names_that_are_not_listed_take_little_of_the_budget(spark):
+    domains, languages, _ = queries.MIXTURE
+    leaves = [(d, lang, 1e6) for d in ("web", "reference", "unknown") for lang in ("en", "de", "fr", "es", "it", "unknown")]
+    table = spark.createDataFrame(leaves, "domain string, lang string, capacity double")
+    found = mixing.leaf_budgets(table, ["domain", "lang"], [domains, languages], F.lit(1000.0)).collect()
+    assert sum(r.budget for r in found) == pytest.approx(1000)
+    assert sum(r.budget for r in found if r.domain == "unknown") < 20
+    assert sum(r.budget for r in found if r.lang in ("it", "unknown")) < 30
+
+
 def test_documents_are_read_in_whole_epochs_and_a_part(spark):
     rows = [(i, "w " * 10, ["big", "small", None][min(i // 300, 2)], "clash") for i in range(401)] + [(500, None, "big", None)]
     table = spark.createDataFrame(rows, DOCS)
