@@ -12,9 +12,9 @@ def _slot(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(SLOTS))
 
 
-def bitmap(ids: Column, frame: DataFrame) -> DataFrame:
-    """Which slots the ids of `frame` take: columns `word`, below SLOTS / 64, and `bits`."""
-    taken = frame.select(_slot(ids).alias("slot"))
+def bitmap(frame: DataFrame, slot: Column) -> DataFrame:
+    """Which slots, from 0 below SLOTS, the rows take: columns `word`, below SLOTS / 64, and `bits`."""
+    taken = frame.select(slot.alias("slot"))
     return taken.groupBy(F.shiftright("slot", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
 
@@ -26,7 +26,7 @@ def possible_members(rows: DataFrame, column: str, members: DataFrame, member_co
     and `rows` are not shuffled. With a billion members or more it lets most rows through; the
     join that follows decides in any case. Rows with a null in `column` are left out.
     """
-    taken = F.broadcast(bitmap(F.col(member_column), members.where(F.col(member_column).isNotNull())))
+    taken = F.broadcast(bitmap(members.where(F.col(member_column).isNotNull()), _slot(F.col(member_column))))
     slot = _slot(F.col(column))
     found = rows.where(F.col(column).isNotNull()).alias("rows").join(taken.alias("taken"), F.shiftright(slot, 6) == F.col("taken.word"))
     return found.where(F.getbit("taken.bits", slot.bitwiseAND(F.lit(63))) == 1).select("rows.*")

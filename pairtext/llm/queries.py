@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairtext.llm import byte_pairs, circulant_minhash, html_text, jaccard_join, kneser_ney, language_id, mixing, neighbours, token_counts, toxicity
+from pairtext.llm import byte_pairs, circulant_minhash, collocations, html_text, jaccard_join, kneser_ney, language_id, mixing, neighbours, token_counts, toxicity
 from pairtext.sources.tables import read_table
 
 
@@ -93,3 +93,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents to keep of each group whose 3-word shingles have a Jaccard similarity of 0.85 or more."""
     return circulant_minhash.near_duplicates(read_table(spark, root, "documents"), width=3, threshold=(85, 100))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents."""
+    return collocations.collocations(read_table(spark, root, "documents"))
