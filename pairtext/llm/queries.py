@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairtext.llm import byte_pairs, circulant_minhash, collocations, html_text, jaccard_join, kneser_ney, language_id, mixing, neighbours, token_counts, toxicity
+from pairtext.llm import alignment, byte_pairs, circulant_minhash, collocations, html_text, jaccard_join, kneser_ney, language_id, mixing, neighbours, token_counts, toxicity
 from pairtext.sources.tables import read_table
 
 
@@ -98,3 +98,9 @@ def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest collocations of each language of the documents."""
     return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up on every document."""
+    return alignment.align_tokenizers(
+        read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
