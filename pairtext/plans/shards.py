@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairtext.functions.vectors import is_dense, width
 from pairtext.session import run_dir
+from pairtext.sources import json_folder
 from pairtext.sources import json_values as jv
 from pairtext.sources import objects as ob
 from pairtext.sources.tables import read_table
@@ -139,3 +141,11 @@ def feature_width_check(spark: SparkSession, root: str) -> DataFrame:
                         F.max(width("vec")).alias("max_size"),
                         F.count(F.when(is_dense("vec"), 1)).alias("dense_vectors"))
                    .withColumn("consistent", F.col("min_size") == F.col("max_size")))
+
+
+def import_json_folder(spark: SparkSession, folder: str, out_dir: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Load a folder of JSON files by path and report its fields: field, type and how many records have it.
+
+    See `json_folder` for the table and the report of skipped text that it writes below ``out_dir``.
+    """
+    return json_folder.import_folder(spark, folder, out_dir, schema).fields
