@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairtext.session import run_dir
 from pairtext.sources import csv_files as cf
-from pairtext.sources import csv_folder
+from pairtext.sources import csv_folder, csv_ranges
 from pairtext.sources.tables import read_table
 
 CSV_EXPORTS = "csv_exports"
@@ -59,3 +61,16 @@ def import_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = No
     rejected = found.rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
     counts = found.headers.join(loaded, "file_name", "left").join(rejected, "file_name", "left").na.fill(0)
     return counts.select("file_name", F.split("file_name", "-")[0].alias("split"), "header", "loaded", "rejected", "incomplete")
+
+
+def load_split_csvs(spark: SparkSession, paths: list[str], schema: T.StructType, rejects_target: str | None = None) -> DataFrame:
+    """The rows of one CSV file per split, however large each is, in one table.
+
+    Every file is read by many tasks (see `csv_ranges`). Records that do not fit their file's
+    header are written to ``rejects_target`` with the file's path, by default a fresh folder.
+    """
+    loaded = [csv_ranges.read_csv_file(spark, path, schema) for path in paths]
+    rejects_target = rejects_target or f"{run_dir(spark, 'load_split_csvs')}/rejects"
+    rejects = [bad.withColumn("path", F.lit(path)) for path, (_, bad) in zip(paths, loaded)]
+    reduce(DataFrame.unionByName, rejects).write.mode("overwrite").json(rejects_target)
+    return reduce(DataFrame.unionByName, [rows for rows, _ in loaded])
