@@ -93,9 +93,11 @@ def mix(
     cuts = leaves.join(last, keys, "left").select(*keys, "whole", F.col("last"), "start").checkpoint()
     cuts = F.broadcast(cuts) if cuts.count() <= BROADCAST_LEAVES else cuts
 
-    placed = docs.drop("epoch").withColumns(dict(zip(keys, places, strict=True))).join(cuts, keys)
-    place = place_in_order(F.col("whole"), F.col(id_column))
+    # A document travels as one column, so that no name of its own can clash.
+    whole_row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch"]).alias("document")
+    placed = docs.select(whole_row, F.col(id_column).alias("id"), *[p.alias(k) for p, k in zip(places, keys, strict=True)]).join(cuts, keys)
+    place = place_in_order(F.col("whole"), F.col("id"))
     partly = F.coalesce(F.when(F.col("last").isNotNull(), place <= F.col("last")).otherwise(place < F.col("start")), F.lit(False))
     readings = F.col("whole") + partly.cast("long")
     chosen = placed.withColumn("epoch", F.when(readings > 0, F.sequence(F.lit(1), readings.cast("int"))))
-    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch"], F.explode("epoch").alias("epoch"))
+    return chosen.select("document.*", F.explode("epoch").alias("epoch"))

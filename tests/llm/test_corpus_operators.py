@@ -164,6 +164,15 @@ def test_documents_are_read_in_whole_epochs_and_a_part(spark):
     assert mixing.mix(table.limit(0), {"lang": F.col("lang")}, [{}], F.lit(1)).count() == 0
 
 
+def test_no_column_name_of_a_document_can_clash(spark):
+    names = ["start", "last", "whole", "id", "document", "tokens", "_level_0", "a.b"]
+    table = spark.createDataFrame([(i, *[f"{name} {i}" for name in names]) for i in range(20)], ["doc_id", *names])
+    chosen = mixing.mix(table, {"lang": F.lit("en")}, [{}], F.lit(1), budget_share=0.5)
+    rows = [tuple(r) for r in chosen.collect()]
+    assert chosen.columns == [*table.columns, "epoch"] and len({*rows}) == 10
+    assert all(row[1:-1] == tuple(f"{name} {row[0]}" for name in names) for row in rows)
+
+
 def test_neighbours_equal_brute_force_in_a_small_table_and_nearly_in_a_large_one(spark):
     random_ = np.random.default_rng(0)
     for count, least in ((300, 1.0), (3000, 0.9)):
