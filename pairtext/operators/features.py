@@ -1,11 +1,9 @@
-"""Hashed term frequencies, document frequencies and IDF weighting.
+"""Hashed term frequencies and document frequencies.
 
 Term counts come from MLlib's ``HashingTF`` (MurmurHash3 x86 32, seed 42, non-negative
 modulo the width), which counts inside each row without a shuffle. Document frequencies
 for any number of scopes (split, field, ...) come from one aggregation over the stored
-bucket indices, combined map-side, so a single pass fits every scope. Weighting looks up
-each stored entry's IDF in a per-scope map that is broadcast when its size is proven
-small, and otherwise joins in long form.
+bucket indices, combined map-side, so a single pass covers every scope.
 """
 
 from __future__ import annotations
@@ -17,10 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairtext.functions import text
-from pairtext.functions.vectors import DEFAULT_WIDTH, cells, opened, sparse_vector
-
-# Per-scope IDF maps are broadcast only while their total entry count stays below this.
-BROADCAST_MAP_ENTRIES = 8 * DEFAULT_WIDTH
+from pairtext.functions.vectors import DEFAULT_WIDTH, cells, opened
 
 
 def hash_counts(df: DataFrame, tokens_col: str, out_col: str,
@@ -93,56 +88,6 @@ def idf_table(vectors: DataFrame, scope: Sequence[str], vec_col: str = "vec") ->
     return out.select(*scope, "bucket", "m", "df", idf(F.col("m"), F.col("df")).alias("idf"))
 
 
-def weight_vectors(df: DataFrame, vec_col: str, out_col: str, table: DataFrame,
-                   scope: Sequence[str]) -> DataFrame:
-    """Add ``out_col`` = ``vec_col`` with every stored count times its scope's IDF.
-
-    ``table`` is an ``idf_table`` result (``scope..., bucket, m, df, idf``) whose scope
-    columns match those of ``df``. Buckets missing from the table get ``ln(m + 1)``, the
-    IDF of an unseen bucket. Explicit zeros are kept, as MLlib's IDF model does.
-    """
-    scope = list(scope)
-    key = scope or ["_scope_key"]
-    if not scope:
-        df = df.withColumn("_scope_key", F.lit(0))
-        table = table.withColumn("_scope_key", F.lit(0))
-    maps = (table.groupBy(*key)
-                 .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "idf"))).alias("_idf"),
-                      F.max("m").alias("_m"))).persist()
-    n_maps, n_entries = maps.select(F.count(F.lit(1)), F.sum(F.size("_idf"))).first()
-    if (n_entries or 0) <= BROADCAST_MAP_ENTRIES and n_maps <= 64:
-        u = opened(vec_col)
-        unseen = F.log(F.col("_m").cast("double") + 1.0)
-        values = F.zip_with(u["indices"], u["values"], lambda i, v: v * F.coalesce(
-            F.try_element_at(F.col("_idf"), i), unseen))
-        joined = df.join(F.broadcast(maps), key, "left")
-        out = joined.withColumn(out_col, sparse_vector(u["size"], u["indices"], values))
-        out = out.drop("_idf", "_m")
-    else:
-        out = _weight_long_form(df, vec_col, out_col, table, key)
-    if not scope:
-        out = out.drop("_scope_key")
-    return out
-
-
-def _weight_long_form(df: DataFrame, vec_col: str, out_col: str, table: DataFrame,
-                      key: list[str]) -> DataFrame:
-    """Weighting by shuffle joins, for IDF tables too large to broadcast."""
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
-    m_by_scope = table.groupBy(*key).agg(F.max("m").alias("_m"))
-    entries = (rows.select("_rid", *key, opened(vec_col)["size"].alias("_size"),
-                           F.inline(cells(vec_col)))
-                   .join(table.select(*key, "bucket", "idf"), key + ["bucket"], "left")
-                   .join(m_by_scope, key, "left")
-                   .withColumn("w", F.col("value") * F.coalesce(
-                       F.col("idf"), F.log(F.col("_m").cast("double") + 1.0))))
-    rebuilt = (entries.groupBy("_rid", "_size")
-                      .agg(F.sort_array(F.collect_list(F.struct("bucket", "w"))).alias("_e"))
-                      .select("_rid", sparse_vector(F.col("_size"), F.col("_e.bucket"),
-                                                    F.col("_e.w")).alias(out_col)))
-    return rows.join(rebuilt, "_rid", "left").drop("_rid")
-
-
 def normalize_and_hash(df: DataFrame, fields: Sequence[str], width: int = DEFAULT_WIDTH,
                        pattern: str = text.STRIP_PATTERN) -> DataFrame:
     """Add ``clean_<f>``, ``tokens_<f>`` and ``raw_features_<f>`` for each field."""
@@ -151,76 +96,3 @@ def normalize_and_hash(df: DataFrame, fields: Sequence[str], width: int = DEFAUL
         cols[f"clean_{f}"] = text.clean(f, pattern)
         cols[f"tokens_{f}"] = text.tokenize(text.clean(f, pattern))
     return featurize_tokens(df.withColumns(cols), fields, width)
-
-
-# Dense IDF vectors (one per scope and field) are built only while their total size stays
-# below this many entries; they are model parameters bounded by the feature width.
-MAX_DENSE_IDF_ENTRIES = 64 * DEFAULT_WIDTH
-
-
-def weight_with_dense_idf(df: DataFrame, fields: Sequence[str], table: DataFrame,
-                          scope: Sequence[str], width: int = DEFAULT_WIDTH,
-                          raw_prefix: str = "raw_features_", out_prefix: str = "features_") -> DataFrame:
-    """Add ``features_<f>`` = raw counts times their scope's IDF, for every field.
-
-    ``table`` is ``(scope..., field, bucket, m, df, idf)`` from one distributed fit. Each
-    scope's IDF becomes a dense vector (``ln(m + 1)`` for buckets it never saw), collected
-    like an MLlib IDF model, and MLlib's ``ElementwiseProduct`` scales the stored entries
-    of each row with O(1) lookups, keeping explicit zeros. Rows are split by scope value,
-    all fields weighted per branch, and the branches unioned, so the input is read once
-    per scope value. Rows whose scope the table lacks get null features. Beyond the size
-    bound the long-form join path is used instead.
-    """
-    import numpy as np
-    from pyspark.ml.feature import ElementwiseProduct
-    from pyspark.ml.linalg import Vectors, VectorUDT
-
-    scope = list(scope)
-    scopes = table.select(*scope, "field", "m").distinct().collect()
-    if len(scopes) * width > MAX_DENSE_IDF_ENTRIES:
-        for f in fields:
-            part = table.where(F.col("field") == f).drop("field")
-            df = weight_vectors(df, f"{raw_prefix}{f}", f"{out_prefix}{f}", part, scope)
-        return df
-    vectors: dict[tuple, dict[str, np.ndarray]] = {}
-    for r in scopes:
-        key = tuple(r[c] for c in scope)
-        vectors.setdefault(key, {})[r["field"]] = np.full(width, float(np.log(r["m"] + 1.0)))
-    for r in table.select(*scope, "field", "bucket", "idf").toLocalIterator():
-        vectors[tuple(r[c] for c in scope)][r["field"]][r["bucket"]] = r["idf"]
-
-    def matches(key: tuple):
-        cond = F.lit(True)
-        for c, v in zip(scope, key):
-            cond = cond & (F.col(c) == F.lit(v))
-        return cond
-
-    branches = []
-    for key, per_field in vectors.items():
-        part = df.where(matches(key)) if scope else df
-        for f in fields:
-            vec = per_field.get(f)
-            if vec is None:
-                part = part.withColumn(f"{out_prefix}{f}", F.lit(None).cast(VectorUDT()))
-                continue
-            raw, safe = f"{raw_prefix}{f}", f"_{raw_prefix}{f}_safe"
-            # Null-safe input, as pushed-down predicates may see rows before null filters.
-            part = part.withColumn(safe, F.coalesce(F.col(raw), sparse_vector(
-                F.lit(width), F.array().cast("array<int>"), F.array().cast("array<double>"))))
-            part = ElementwiseProduct(scalingVec=Vectors.dense(vec), inputCol=safe,
-                                      outputCol=f"{out_prefix}{f}").transform(part)
-            part = part.withColumn(f"{out_prefix}{f}",
-                                   F.when(F.col(raw).isNotNull(), F.col(f"{out_prefix}{f}"))).drop(safe)
-        branches.append(part)
-    if scope:
-        unmatched = F.lit(True)
-        for key in vectors:
-            unmatched = unmatched & ~matches(key)
-        rest = df.where(unmatched)
-        for f in fields:
-            rest = rest.withColumn(f"{out_prefix}{f}", F.lit(None).cast(VectorUDT()))
-        branches.append(rest)
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out

@@ -18,34 +18,21 @@ from pyspark.sql import functions as F
 from pairtext.functions import text
 from pairtext.functions.vectors import DEFAULT_WIDTH, opened
 from pairtext.operators import features as feat
+from pairtext.operators.scoped_idf import ScopedIDF
 from pairtext.plans.common import FIELDS, HELD_OUT, TRAIN, complete_pairs, pairs_with
 from pairtext.session import run_dir, spread, stage
 
 
-def fit_field_idf(rows: DataFrame, fields: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    """IDF table ``(scope..., field, bucket, m, df, idf)`` over ``raw_features_<f>`` columns."""
-    stacked = feat.field_vectors(rows, list(scope), fields)
-    return feat.idf_table(stacked, list(scope) + ["field"]).persist()
-
-
-def weight_fields(rows: DataFrame, fields: Sequence[str], table: DataFrame,
-                  scope: Sequence[str], width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``features_<f>`` for each field from a ``fit_field_idf`` table."""
-    return feat.weight_with_dense_idf(rows, fields, table, scope, width)
-
-
 def featurize(rows: DataFrame, fields: Sequence[str] = FIELDS, scope: Sequence[str] = ("split",),
-              fit_rows: DataFrame | None = None, width: int = DEFAULT_WIDTH) -> DataFrame:
+              width: int = DEFAULT_WIDTH) -> DataFrame:
     """Clean, tokenize, hash and weight each field.
 
     ``scope`` lists the columns that define one IDF fit (``("split",)`` fits per split, as
-    the feature job does; ``()`` fits once over all rows). ``fit_rows`` restricts the fit to
-    a subset, e.g. train only, while every row is weighted.
+    the feature job does; ``()`` fits once over all rows). The rows are hashed once and staged;
+    the fits and the weighting read the staged counts.
     """
-    rows = feat.normalize_and_hash(rows, fields, width)
-    fit_on = rows if fit_rows is None else feat.normalize_and_hash(fit_rows, fields, width)
-    table = fit_field_idf(fit_on, fields, scope)
-    return weight_fields(rows, fields, table, scope, width)
+    hashed = stage(feat.normalize_and_hash(rows, fields, width), "featurize", "hashed")
+    return ScopedIDF(fields, scope).fit(hashed).transform(hashed)
 
 
 def hashed_term_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -95,23 +82,15 @@ def pair_features(spark: SparkSession, root: str) -> DataFrame:
     """Raw and weighted vectors for both fields, one IDF per field over all pairs."""
     hashed = staged_vectors(complete_pairs(spark, root), [(f, DEFAULT_WIDTH) for f in FIELDS],
                             "pair_features")
-    out = weight_fields(hashed, FIELDS, fit_field_idf(hashed, FIELDS, ()), ())
-    return out.select("pair_id", "split", "raw_features_article", "features_article",
-                      "raw_features_highlights", "features_highlights")
+    return ScopedIDF(FIELDS).fit(hashed).transform(hashed).select(
+        "pair_id", "split", "raw_features_article", "features_article", "raw_features_highlights", "features_highlights")
 
 
 def _train_weighted(spark: SparkSession, root: str, width_article: int = DEFAULT_WIDTH,
                     width_highlights: int = DEFAULT_WIDTH) -> DataFrame:
     widths = (("article", width_article), ("highlights", width_highlights))
     hashed = staged_vectors(complete_pairs(spark, root), widths, "train_weighted")
-    train = hashed.where(F.col("split") == TRAIN)
-    if width_article == width_highlights:
-        return weight_fields(hashed, FIELDS, fit_field_idf(train, FIELDS, ()), (), width_article)
-    # Fields of different widths are fitted and weighted one at a time.
-    out = hashed
-    for f, w in widths:
-        out = weight_fields(out, [f], fit_field_idf(train, [f], ()), (), w)
-    return out
+    return ScopedIDF(FIELDS).fit(hashed.where(F.col("split") == TRAIN)).transform(hashed)
 
 
 def features_with_train_idf(spark: SparkSession, root: str) -> DataFrame:
@@ -164,8 +143,8 @@ def pairs_with_any_text(spark: SparkSession, root: str) -> DataFrame:
 
 def idf_drift_between_splits(spark: SparkSession, root: str) -> DataFrame:
     """Held-out IDF per bucket against train IDF, each with its own m (df 0 when unseen)."""
-    rows = feat.normalize_and_hash(complete_pairs(spark, root), FIELDS)
-    table = fit_field_idf(rows, FIELDS, ["split"])
+    rows = staged_vectors(complete_pairs(spark, root), [(f, DEFAULT_WIDTH) for f in FIELDS], "idf_drift")
+    table = feat.idf_table(feat.field_vectors(rows, ["split"], FIELDS), ["split", "field"])
     sizes = feat.scope_sizes(rows, ["split"])
     held = table.where(F.col("split").isin(*HELD_OUT)).select(
         "split", "field", "bucket", F.col("idf").alias("idf_s"))
@@ -197,7 +176,8 @@ def _norm(a):
 
 def article_summary_cosine(spark: SparkSession, root: str) -> DataFrame:
     """Cosine of each pair's article and summary TF-IDF vectors (IDF per split and field)."""
-    out = featurize(complete_pairs(spark, root), FIELDS, scope=("split",))
+    hashed = staged_vectors(complete_pairs(spark, root), [(f, DEFAULT_WIDTH) for f in FIELDS], "cosine")
+    out = ScopedIDF(FIELDS, ["split"]).fit(hashed).transform(hashed)
     ua = opened("features_article")
     # The article map is its own column, built once per row rather than once per entry.
     out = out.withColumn("_amap", F.map_from_arrays(ua["indices"], ua["values"]))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import functions as F
 
 from pairtext.functions import text
 from pairtext.functions.vectors import opened
+from pairtext.operators import features as feat
+from pairtext.operators.scoped_idf import ScopedIDF
 from pairtext.plans import features as jobs
 from tests.oracle import assert_same
 
@@ -61,7 +66,6 @@ def test_train_idf_unseen_bucket(spark, sf):
                                              opened("features_article")["values"].alias("w")))))
     unseen = held.join(train_buckets, "b", "left_anti").limit(50).collect()
     assert unseen
-    import math
     for r in unseen:
         assert r["w"] == pytest.approx(r["tf"] * math.log(m + 1))
 
@@ -71,10 +75,38 @@ def test_densify_width(spark, sf):
     assert len(row["article_dense"]) == 1024 and len(row["highlights_dense"]) == 32
 
 
-def test_save_reload_equals_in_memory(spark, sf, scratch):
-    out = jobs.save_reload_feature_model(spark, sf, f"{scratch}/model")
-    assert out.count() > 0
-    assert out.where(F.col("tf") <= 0).count() == 0
+def test_reloaded_model_weights_equal_those_in_memory(spark, sf, scratch):
+    reloaded = jobs.save_reload_feature_model(spark, sf, f"{scratch}/model")
+    rows = jobs.complete_pairs(spark, sf).withColumn("tokens_article", text.tokens("article"))
+    model = jobs.fit_article_model(rows.where("split = 'train'"))
+    in_memory = jobs.weighted_cells(model.transform(rows.where("split = 'validation'")))
+    assert sorted(reloaded.collect()) == sorted(in_memory.collect()) != []
+
+
+def test_one_saved_pipeline_weights_every_field_and_split(spark, scratch):
+    """Each split has its own IDF: ln((m + 1) / (df + 1)) over its rows."""
+    rows = spark.createDataFrame([
+        ("train", ["a", "b"], ["a"]), ("train", ["a", "a"], None), ("test", ["b"], ["a"]), (None, ["a"], ["b"]),
+    ], "split string, tokens_x array<string>, tokens_y array<string>")
+    hashed = feat.featurize_tokens(rows, ["x", "y"], 8)
+    pipeline = Pipeline(stages=[ScopedIDF(["x", "y"], ["split"])])
+    pipeline.write().overwrite().save(f"{scratch}/unfitted")
+    model = Pipeline.load(f"{scratch}/unfitted").fit(hashed)
+    model.write().overwrite().save(f"{scratch}/fitted")
+    weighted = model.transform(hashed).collect()
+    assert PipelineModel.load(f"{scratch}/fitted").transform(hashed).collect() == weighted
+
+    buckets = {r.tokens_x[0]: int(r.raw_features_x.indices[0]) for r in weighted if len(set(r.tokens_x)) == 1}
+    first, second, test, unnamed = weighted
+    assert first.features_x[buckets["b"]] == pytest.approx(math.log(3 / 2))
+    assert second.features_x[buckets["a"]] == 2 * math.log(3 / 3)
+    assert first.features_y[buckets["a"]] == math.log(2 / 2) and second.features_y is None
+    assert test.features_x.indices.tolist() == [buckets["b"]] and unnamed.features_y is not None
+
+    train_only = ScopedIDF(["x"], ["split"]).fit(hashed.where("split = 'train'")).transform(hashed)
+    assert [r.features_x is None for r in train_only.collect()] == [False, False, True, True]
+    nothing = ScopedIDF(["x"]).fit(hashed.limit(0)).transform(hashed)
+    assert [r.features_x for r in nothing.collect()] == [None] * 4
 
 
 def test_cosine_bounds(spark, odd):
