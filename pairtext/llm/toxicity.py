@@ -22,6 +22,7 @@ STEM_BYTES = 5  # besides whole words, their first bytes are terms, which inflec
 TERMS_KEPT = 4_096
 FEWEST_DOCUMENTS = 3  # that a term must occur in to be learned
 LEAST_CHI_SQUARED = 20.0
+LEAST_PAIR_RATIO = 40.0  # log-likelihood ratio; higher than for single terms, as there are far more pairs
 FACTORS = 8
 STEPS = 400
 TRAINING_ROWS = 20_000
@@ -73,17 +74,53 @@ class FactorizationMachine:
         return np.concatenate(found)
 
 
-def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
-    """Learn from pairs of document and term; only terms that go with a label are used.
+def paired_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Terms that say something about the label only together with another term.
 
-    Terms are chosen by a chi-squared test. Without both labels the model gives the share of
-    label 1 for every text.
+    Among the documents with either term, the other must go with the label or its absence.
+    Pairs of document and term come in document order.
+    """
+    held = np.bincount(terms, minlength=1 << TERM_BITS)
+    # In fewer documents no pair can reach the least ratio, whatever the labels.
+    common = np.flatnonzero(held >= LEAST_PAIR_RATIO / (2 * np.log(2)))
+    place = np.full(len(held), -1, np.int64)
+    place[common] = np.arange(len(common))
+    rows, terms = rows[place[terms] >= 0], place[terms[place[terms] >= 0]]
+    begins = np.searchsorted(rows, np.arange(len(labels) + 1))
+    documents = np.split(rows[np.argsort(terms, kind="stable")], np.cumsum(held[common])[:-1])
+    numbers = np.arange(len(labels) + 1)
+    n_log_n = numbers * np.log(np.maximum(numbers, 1))
+
+    telling = [np.zeros(0, np.int64)]
+    for term in range(len(common)):
+        inside = documents[term]
+        sizes = begins[inside + 1] - begins[inside]
+        places = np.arange(sizes.sum()) + np.repeat(begins[inside] - np.cumsum(sizes) + sizes, sizes)
+        others = terms[places]
+        both = np.bincount(others, minlength=len(common))
+        bad = np.bincount(others[labels[rows[places]] > 0], minlength=len(common))
+        count, toxic = len(inside), int((labels[inside] > 0).sum())
+        cells = n_log_n[bad] + n_log_n[both - bad] + n_log_n[toxic - bad] + n_log_n[count - both - toxic + bad]
+        sums = n_log_n[both] + n_log_n[count - both] + n_log_n[toxic] + n_log_n[count - toxic]
+        ratio = 2 * (cells - sums + n_log_n[count])
+        telling.append(term * len(common) + np.flatnonzero(ratio >= LEAST_PAIR_RATIO))
+    pairs = np.concatenate(telling)
+    first, second = np.divmod(pairs, max(len(common), 1))
+    return common[np.unique(first[np.isin(second * len(common) + first, pairs)])]
+
+
+def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, factors: int = FACTORS) -> FactorizationMachine:
+    """Learn from pairs of document and term, in document order.
+
+    The terms used are those that go with a label, by a chi-squared test, and those that do so
+    together with another term. Without both labels the model gives the share of label 1 for
+    every text. Without `factors` it is a linear model.
     """
     count, toxic = len(labels), labels.sum()
     share = (toxic + 0.5) / (count + 1)
     table = np.full(1 << TERM_BITS, -1, np.int64)
     bias = float(np.log(share / (1 - share)))
-    machine = FactorizationMachine(table, bias, np.zeros(0), np.zeros((0, FACTORS)))
+    machine = FactorizationMachine(table, bias, np.zeros(0), np.zeros((0, factors)))
     if not 0 < toxic < count:
         return machine
     held = np.bincount(terms, minlength=len(table)).astype(float)
@@ -92,18 +129,18 @@ def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> Factorizatio
         surprise = (bad * count - held * toxic) ** 2 * count / (held * toxic * (count - held) * (count - toxic))
     surprise[(held < FEWEST_DOCUMENTS) | ~np.isfinite(surprise)] = 0
     chosen = np.argsort(-surprise, kind="stable")[:TERMS_KEPT]
-    chosen = chosen[surprise[chosen] > LEAST_CHI_SQUARED]
+    chosen = np.union1d(chosen[surprise[chosen] > LEAST_CHI_SQUARED], paired_terms(rows, terms, labels))
     table[chosen] = np.arange(len(chosen))
     rows, terms = rows[table[terms] >= 0], table[terms[table[terms] >= 0]]
 
     random = np.random.default_rng(3)
-    values = [np.array([bias]), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), FACTORS))]
+    values = [np.array([bias]), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), factors))]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     for step in range(1, STEPS + 1):
         machine.bias, machine.weights, machine.factors = float(values[0][0]), values[1], values[2]
         error = (1 / (1 + np.exp(-np.clip(machine.margins(rows, terms, count), -30, 30))) - labels) / count
         slope = np.zeros_like(values[2])
-        for at in range(FACTORS):
+        for at in range(factors):
             of_term = values[2][terms, at]
             others = np.bincount(rows, weights=of_term, minlength=count)[rows] - of_term
             slope[:, at] = np.bincount(terms, weights=error[rows] * others, minlength=len(chosen))

@@ -5,11 +5,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pairtext.llm import jaccard_join, kneser_ney, language_id, mixing, neighbours, queries, toxicity
 from pairtext.llm.components import components
+from pairtext.llm.text_arrays import chunks
 
 DOCS = "doc_id long, text string, lang string, component string"
 
@@ -109,6 +111,22 @@ def test_probabilities_add_up_to_one(spark):
         assert np.exp(model.parts[0].value.log_probability(np.array([start + c for c in seen]))).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_toxicity_learns_a_pair_whose_words_mean_nothing_alone():
+    draw = np.random.default_rng(1)  # made-up texts; those with exactly one of two words are toxic
+
+    def labelled(count):
+        with_words = draw.random((count, 2)) < 0.5
+        texts = [" ".join([*(f"word{n}" for n in draw.integers(0, 300, 20)), *np.array(["amber", "basil"])[held]]) for held in with_words]
+        return pa.array(texts), (with_words.sum(axis=1) == 1).astype(float)
+
+    texts, labels = labelled(1500)
+    new_texts, new_labels = labelled(500)
+    ((_, _, data, offsets),) = chunks(texts)
+    pairs = toxicity.text_terms(data, offsets)
+    right = {factors: ((toxicity.fit(*pairs, labels, factors).scores(new_texts) >= 0.5) == new_labels).mean() for factors in (8, 0)}
+    assert right[8] >= 0.95 and right[0] < 0.6
+
+
 def test_toxicity_learns_terms_and_pairs_of_terms(spark):
     draw = random.Random(2)
     rows, labels = [], []
