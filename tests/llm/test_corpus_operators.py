@@ -124,7 +124,8 @@ def test_toxicity_learns_a_pair_whose_words_mean_nothing_alone():
     ((_, _, data, offsets),) = chunks(texts)
     pairs = toxicity.text_terms(data, offsets)
     right = {factors: ((toxicity.fit(*pairs, labels, factors).scores(new_texts) >= 0.5) == new_labels).mean() for factors in (8, 0)}
-    assert right[8] >= 0.95 and right[0] < 0.6
+    # Weights alone can get three of the four combinations right at most.
+    assert right[8] >= 0.95 and right[0] < 0.8
 
 
 def test_toxicity_learns_terms_and_pairs_of_terms(spark):
