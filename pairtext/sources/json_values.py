@@ -55,11 +55,18 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+# Python refuses to read integers of thousands of digits, which are valid JSON.
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=float)
 
 
 def split_values(text: str) -> Iterator[tuple[str | None, str | None]]:
     """Yield ``(value_text, None)`` per JSON value and ``(None, rejected_line)`` per bad stretch."""
+    for _, value_text, rejected in decoded_values(text):
+        yield value_text, rejected
+
+
+def decoded_values(text: str) -> Iterator[tuple[object, str | None, str | None]]:
+    """Like ``split_values``, with the decoded value in front."""
     pos, n = 0, len(text)
     while True:
         while pos < n and text[pos] in _BETWEEN_VALUES:
@@ -67,14 +74,14 @@ def split_values(text: str) -> Iterator[tuple[str | None, str | None]]:
         if pos >= n:
             return
         try:
-            _, end = _DECODER.raw_decode(text, pos)
+            value, end = _DECODER.raw_decode(text, pos)
         except (ValueError, RecursionError):
             eol = text.find("\n", pos)
             stop = n if eol < 0 else eol
-            yield None, text[pos:stop]
+            yield None, None, text[pos:stop]
             pos = stop + 1
             continue
-        yield text[pos:end], None
+        yield value, text[pos:end], None
         pos = end
 
 
