@@ -26,6 +26,7 @@ LEAST_PAIR_RATIO = 40.0  # log-likelihood ratio; higher than for single terms, a
 FACTORS = 8
 STEPS = 400
 TRAINING_ROWS = 20_000
+PAIR_ROWS = 2_000  # training documents in which pairs are looked for; the work grows with the square of their terms
 
 
 def text_terms(data: np.ndarray, offsets: np.ndarray, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +79,15 @@ def paired_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.
     """Terms that say something about the label only together with another term.
 
     Among the documents with either term, the other must go with the label or its absence.
-    Pairs of document and term come in document order.
+    Pairs of document and term come in document order. At most `PAIR_ROWS` documents, drawn at
+    random, are searched.
     """
+    if len(labels) > PAIR_ROWS:
+        used = np.sort(np.random.default_rng(5).permutation(len(labels))[:PAIR_ROWS])
+        renumbered = np.full(len(labels), -1, np.int64)
+        renumbered[used] = np.arange(PAIR_ROWS)
+        rows, labels = renumbered[rows], labels[used]
+        rows, terms = rows[rows >= 0], terms[rows >= 0]
     held = np.bincount(terms, minlength=1 << TERM_BITS)
     # In fewer documents no pair can reach the least ratio, whatever the labels.
     common = np.flatnonzero(held >= LEAST_PAIR_RATIO / (2 * np.log(2)))
