@@ -34,6 +34,8 @@ UPDATES = "updates"
 FIELDS = ("article", "highlights")
 # Rows landing more than this long after publication count as late.
 LATE_AFTER = "48 hours"
+# What one batch reads unless the caller sets a number of files; a batch has a fixed cost of its own.
+BATCH_BYTES = 1 << 30
 # Columns of Spark's binary-file source.
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
@@ -49,21 +51,30 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
 def landing_table(spark: SparkSession, folder: str, schema: T.StructType,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, oldest first, a few files per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream, oldest first.
+
+    A batch takes ``files_per_batch`` files, by default as many as hold ``BATCH_BYTES``.
+    """
+    return (spark.readStream.schema(schema).options(**_batch_limit(files_per_batch))
                  .option("latestFirst", False).parquet(folder))
 
 
-def landing_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def landing_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Whole files landing in ``folder``, decoded as UTF-8: ``(file_name, split, body)``.
 
+    Batches are limited as in ``landing_table``.
+
     Read with the binary-file source, so each file is one row whatever its line breaks.
     The split is the file name's first ``-`` separated part, as exports name their files.
     """
     raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                .option("maxFilesPerTrigger", files_per_batch).load(folder))
+                .options(**_batch_limit(files_per_batch)).load(folder))
     name = F.substring_index(F.col("path"), "/", -1)
     return raw.select(name.alias("file_name"), F.substring_index(name, "-", 1).alias("split"),
                       F.decode(F.col("content"), "UTF-8").alias("body"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 
 import pytest
 
@@ -72,3 +74,18 @@ def test_pair_features_and_frequencies_append_once(spark, scratch):
     assert m == {3}
     day = days.collect()
     assert [(r.rows, r.late_rows, r.distinct_pairs) for r in day] == [(4, 1, 3)]
+
+
+def test_many_small_files_share_a_batch_and_each_is_read_once(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(landing)
+
+    def land(names):
+        for name in names:  # made-up exports of one record
+            with open(f"{landing}/train-{name}.csv", "w", encoding="utf-8") as f:
+                f.write(f"id,article,highlights\n{name},a,b\n")
+        return jobs.stream_csv_ingest(jobs.landing_files(spark, landing), out, ck)
+
+    assert sorted(r.id for r in land("abcdefgh").collect()) == [*"abcdefgh"]
+    assert sorted(r.id for r in land("ij").collect()) == [*"abcdefghij"]
+    assert len(glob.glob(f"{out}/records/batch_id=*")) == 2
