@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairtext.operators import copy_mixture, softmax
 from pairtext.plans import shards, training
@@ -94,3 +96,15 @@ def test_seq2seq_training_lowers_loss_and_saves_stored_layout(spark, sf, scratch
     history = [r.loss for r in spark.read.parquet(f"{scratch}/lstm/history").orderBy("iteration").collect()]
     assert len(history) == 8
     assert history[-1] < history[0]
+
+
+def test_softmax_equals_logistic_regression_with_an_example_per_summary_bucket(spark):
+    draw = np.random.default_rng(5)  # made-up vectors
+    rows = [(Vectors.sparse(6, {int(b): float(draw.random() + 0.5) for b in draw.choice(6, 3, replace=False)}),
+             Vectors.sparse(4, {int(b): float(draw.random() + 0.1) for b in draw.choice(4, 2, replace=False)})) for _ in range(300)]
+    schema = T.StructType([T.StructField("x", VectorUDT()), T.StructField("y", VectorUDT())])
+    fitted = softmax.fit(spark.createDataFrame([*rows, (rows[0][0], Vectors.sparse(4, {}))], schema), "x", "y", 4, reg=0.01, tol=1e-10)
+    copies = [(x, float(k), float(v)) for x, y in rows for k, v in zip(y.indices, y.values)]
+    expected = LogisticRegression(family="multinomial", weightCol="w", regParam=0.01, tol=1e-10).fit(spark.createDataFrame(copies, ["features", "label", "w"]))
+    assert fitted.coefficientMatrix.toArray() == pytest.approx(expected.coefficientMatrix.toArray(), abs=1e-3)
+    assert fitted.interceptVector.toArray() == pytest.approx(expected.interceptVector.toArray(), abs=1e-3)
