@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,3 +109,9 @@ def test_softmax_equals_logistic_regression_with_an_example_per_summary_bucket(s
     expected = LogisticRegression(family="multinomial", weightCol="w", regParam=0.01, tol=1e-10).fit(spark.createDataFrame(copies, ["features", "label", "w"]))
     assert fitted.coefficientMatrix.toArray() == pytest.approx(expected.coefficientMatrix.toArray(), abs=1e-3)
     assert fitted.interceptVector.toArray() == pytest.approx(expected.interceptVector.toArray(), abs=1e-3)
+
+
+def test_softmax_keeps_one_copy_of_an_article(spark):
+    row = Row(buckets=[0, 2], values=[1.0, 2.0], target=[1.0, 1.0, 1.0])  # three summary buckets
+    owner, at, values, target = next(softmax._blocks(iter([row])))
+    assert (len(owner), at.tolist(), values.tolist(), target.shape) == (2, [0, 2], [1.0, 2.0], (1, 3))
