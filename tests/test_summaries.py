@@ -61,6 +61,20 @@ def test_summaries_of_stored_articles(spark, odd):
     assert len(got) == len(want) and got == want
 
 
+def test_articles_longer_than_a_batch_are_summarized_without_an_exchange(spark):
+    rows = [(str(n), "train", " ".join(f"Word{'abcdefghij'[k % 10] * (k % 7 + n)} stands here." for k in range(15 * n))) for n in range(6)]
+    table = spark.createDataFrame(rows, "pair_id string, split string, article string").coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 20)
+    try:
+        got = summaries.central_sentences(table)
+        assert sorted(tuple(r) for r in got.collect()) == plain_summaries(rows)
+    finally:
+        spark.conf.set(size, before)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def longest_common(a, b):
     lengths = [0] * (len(b) + 1)
     for x in a:
