@@ -125,3 +125,14 @@ def test_near_duplicates_against_brute_force(spark, request, which):
     strong = [k for k, j in truth.items() if j >= 0.9]
     missing = [k for k in strong if k not in got]
     assert len(missing) <= 0.05 * max(1, len(strong))
+
+
+def test_near_duplicates_exchange_only_texts_that_share_a_key(spark, monkeypatch):
+    words = [" ".join(f"{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10 % 10]}{'uvwxyz'[n]}" for k in range(60)) for n in range(5)]
+    rows = [(str(n), text) for n, text in enumerate(words)] + [("copy", words[0]), ("near", f"{words[1]} end"), ("short", "two words")]
+    compared = []
+    stage = neardup.stage
+    monkeypatch.setattr(neardup, "stage", lambda *args: compared.append(stage(*args)) or compared[-1])
+    got = neardup.near_duplicate_pairs(spark.createDataFrame(rows, "pair_id string, article string")).collect()
+    assert {tuple(r) for r in got} == {("0", "copy", 1.0), ("1", "near", 58 / 59)}
+    assert compared[-1].count() == 1
