@@ -126,7 +126,8 @@ _ARROW_SCHEMA = pa.schema([
 
 def _split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _split_batch(batch)
+        for row in range(batch.num_rows):  # the values of one object at a time are held as Python strings
+            yield _split_batch(batch.slice(row, 1))
 
 
 def scan_values(objects: DataFrame) -> DataFrame:
