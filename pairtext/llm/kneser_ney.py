@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairtext.llm.membership import members_only
 from pairtext.llm.text_arrays import chunks
 
 ORDER = 5
@@ -206,7 +207,7 @@ def score_quality(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     ids = trusted.select(F.col(id_column).alias("id")).where("id is not null").distinct()
     fold = F.pmod(F.crc32(F.concat(F.lit("limit"), F.col("id").cast("string"))), F.lit(CALIBRATION_SHARE))
-    model = CharacterModel(texts.join(ids.where(fold != 0), "id", "left_semi"))
+    model = CharacterModel(members_only(texts, ids.where(fold != 0), "id"))
     scored = model.with_perplexity(texts).withColumn("length", F.char_length("text")).drop("text").checkpoint()
 
     spread = F.sqrt(1 + EVEN_LENGTH / F.greatest("length", F.lit(1)))

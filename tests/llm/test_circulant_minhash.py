@@ -65,3 +65,14 @@ def test_every_member_passes_the_bitmap(spark):
     found = membership.possible_members(rows, "id", members, "id")
     assert found.columns == rows.columns and found.join(members, "id", "left_semi").count() == 400
     assert found.count() < 410 and membership.possible_members(rows, "id", members.limit(0), "id").count() == 0
+
+
+@pytest.mark.parametrize("gap", [1, 1 << 40])
+def test_members_only_equals_a_semi_join(spark, monkeypatch, gap):
+    monkeypatch.setattr(membership, "SLOTS", 1 << 10)
+    rows = spark.range(-300, 300).selectExpr(f"if(id = 7, null, id * {gap}) as id", "cast(id as string) as text")
+    rows = rows.union(rows.where("text = '3'"))
+    members = spark.range(-100, 400, 3).selectExpr(f"if(id = 20, null, id * {gap}) as id")
+    found = membership.members_only(rows, members, "id")
+    assert sorted(found.collect()) == sorted(rows.join(members, "id", "left_semi").collect())
+    assert ("LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()) == (gap > 1)
