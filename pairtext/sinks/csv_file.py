@@ -6,13 +6,12 @@ break stand in quotes, with inner quotes doubled; nothing is trimmed or escaped
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairtext.sinks.single_file import write_single_file
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -29,15 +28,12 @@ def _field(field: T.StructField) -> Column:
 def write_csv_file(df: DataFrame, target: str) -> None:
     """``df`` as the only file in the folder ``target``, replacing what was there.
 
-    The first record holds the column names, and records end at LF. One task writes the file,
-    as a single file requires; the lines are made by all tasks before.
+    The first record holds the column names, and records end at LF (see ``single_file``).
     """
     header = ",".join(f'"{name.replace(chr(34), chr(34) * 2)}"' for name in df.columns)
+    lines = df.select(F.concat_ws(",", *[_field(f) for f in df.schema]).alias("line"))
+    write_single_file(lines, target, _write_lines, first=df.sparkSession.range(1).select(F.lit(header).alias("line")))
 
-    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch([pa.array([header])], names=["line"])
-        for batch in batches:
-            yield pa.record_batch([batch.column("line")], names=["line"])
 
-    lines = df.select(F.concat_ws(",", *[_field(f) for f in df.schema]).alias("line"))
-    lines.repartition(1).mapInArrow(with_header, "line string").write.mode("overwrite").option("lineSep", "\n").text(target)
+def _write_lines(lines: DataFrame, target: str) -> None:
+    lines.write.mode("overwrite").option("lineSep", "\n").text(target)
