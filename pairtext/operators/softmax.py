@@ -4,8 +4,10 @@ It minimizes the cross-entropy ``−Σ_k y_k ln p_k`` with non-negative, unnorma
 ``y``. MLlib's logistic regression knows one label per example, so it would need a copy of the
 article for every bucket of its summary. Here an article is one example whatever its summary
 holds: tasks compute the loss and gradient of their examples, Spark adds them up, and L-BFGS on
-the Spark driver makes the steps, whose size is ``features × classes``. The result is an MLlib
-model. Rows whose target is all zero add nothing to the loss.
+the Spark driver makes the steps, whose size is ``features × classes``. Each step is a pass over
+all examples, so the steps start from the curvature of the loss, which one more pass finds: a few
+of them then do, where features that occur together would need many. The result is an MLlib model.
+Rows whose target is all zero add nothing to the loss.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pairtext.functions.vectors import opened
 
 BLOCK_ROWS = 1024
 MEMORY = 10  # steps that L-BFGS remembers
+CORRELATED_WIDTH = 4096  # up to so many features, their correlations (64 MB then) shape the steps
 
 
 def _blocks(rows: Iterator[Row]) -> Iterator[tuple]:
@@ -58,8 +61,28 @@ def _total(blocks: RDD, of_block: Callable[[tuple], np.ndarray]) -> np.ndarray:
     return blocks.map(of_block).treeReduce(np.add)
 
 
-def _minimize(loss_and_gradient: Callable, at: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
-    """L-BFGS with steps halved until they lower the loss enough."""
+def _newton_step(correlations: np.ndarray | None, chances: np.ndarray, reg: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Divides a slope by the curvature of the loss where every example has the same ``chances``.
+
+    There the curvature is the product of the features' correlations and the covariance of the
+    classes, so it is inverted in the eigenvectors of both. Without ``correlations``, features count as uncorrelated.
+    """
+    classes = len(chances)
+    # All classes moved alike change no chance; the added share keeps that direction from having no curvature.
+    of_classes, class_ways = np.linalg.eigh(np.diag(chances) - np.outer(chances, chances) + 1 / classes)
+    of_features, ways = (np.ones(1), None) if correlations is None else np.linalg.eigh(correlations)
+    curvature = np.maximum(of_features, 0)[:, None] * of_classes + reg
+
+    def step(slope: np.ndarray) -> np.ndarray:
+        turned = slope.reshape(-1, classes) @ class_ways
+        factors = turned[:-1] / curvature if ways is None else ways @ (ways.T @ turned[:-1] / curvature)
+        return (np.vstack([factors, turned[-1] / of_classes]) @ class_ways.T).ravel()
+
+    return step
+
+
+def _minimize(loss_and_gradient: Callable, newton_step: Callable, at: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
+    """L-BFGS from the curvature in ``newton_step``, with steps halved until they lower the loss enough."""
     loss, slope = loss_and_gradient(at)
     steps: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(max_iter):
@@ -67,11 +90,12 @@ def _minimize(loss_and_gradient: Callable, at: np.ndarray, max_iter: int, tol: f
         for moved, turned in reversed(steps):
             shares.append((moved @ way) / (moved @ turned))
             way = way - shares[-1] * turned
+        way = newton_step(way)
         if steps:
-            way = way * (steps[-1][0] @ steps[-1][1]) / (steps[-1][1] @ steps[-1][1])
+            way = way * (steps[-1][0] @ steps[-1][1]) / (steps[-1][1] @ newton_step(steps[-1][1]))
         for moved, turned in steps:
             way = way + (shares.pop() - (turned @ way) / (moved @ turned)) * moved
-        size = 1.0 if steps else 1 / max(np.linalg.norm(slope), 1e-12)
+        size = 1.0
         while True:
             found, next_slope = loss_and_gradient(at + size * way)
             if found <= loss + 1e-4 * size * (slope @ way):
@@ -119,6 +143,11 @@ def fit(rows: DataFrame, input_col: str, target_col: str, classes: int,
         spread = np.sqrt(np.maximum(sums[width : 2 * width] - mass * mean**2, 0) / max(mass - sums[-1] / mass, 1e-12))
         scale = np.divide(1, spread, out=np.zeros(width), where=spread > 1e-9)
 
+        def correlations(block: tuple) -> np.ndarray:
+            x, y = _dense(block, width)
+            standard = ((x - mean) * scale * np.sqrt(y.sum(axis=1, keepdims=True))).astype(np.float32)
+            return standard.T @ standard
+
         def loss_and_gradient(at: np.ndarray) -> tuple[float, np.ndarray]:
             standard = at.reshape(width + 1, classes)
             factors = standard[:-1] * scale[:, None]
@@ -141,7 +170,9 @@ def fit(rows: DataFrame, input_col: str, target_col: str, classes: int,
 
         start = np.zeros((width + 1, classes))
         start[-1] = np.log(of_class + 1)
-        fitted = _minimize(loss_and_gradient, start.ravel(), max_iter, tol).reshape(width + 1, classes)
+        correlated = _total(blocks, correlations) / mass if width <= CORRELATED_WIDTH else None
+        newton_step = _newton_step(correlated, (of_class + 1) / (mass + classes), reg)
+        fitted = _minimize(loss_and_gradient, newton_step, start.ravel(), max_iter, tol).reshape(width + 1, classes)
     finally:
         blocks.unpersist()
     factors = fitted[:-1] * scale[:, None]

@@ -111,6 +111,15 @@ def test_softmax_equals_logistic_regression_with_an_example_per_summary_bucket(s
     assert fitted.interceptVector.toArray() == pytest.approx(expected.interceptVector.toArray(), abs=1e-3)
 
 
+def test_softmax_needs_few_steps_when_features_occur_together(spark):
+    draw = np.random.default_rng(5)  # made-up vectors
+    shared = draw.random((300, 1)) * 5
+    rows = [(Vectors.dense(x), Vectors.dense(y)) for x, y in zip(shared + draw.random((300, 12)) / 5, draw.random((300, 4)) ** 4)]
+    frame = spark.createDataFrame([(Vectors.sparse(12, range(12), x.toArray()), y) for x, y in rows], ["x", "y"])
+    soon, late = (softmax.fit(frame, "x", "y", 4, reg=1e-4, max_iter=most, tol=1e-12) for most in (6, 500))
+    assert soon.coefficientMatrix.toArray() == pytest.approx(late.coefficientMatrix.toArray(), abs=0.02)
+
+
 def test_softmax_keeps_one_copy_of_an_article(spark):
     row = Row(buckets=[0, 2], values=[1.0, 2.0], target=[1.0, 1.0, 1.0])  # three summary buckets
     owner, at, values, target = next(softmax._blocks(iter([row])))
